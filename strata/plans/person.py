@@ -319,8 +319,9 @@ def load_person_run(spark: SparkSession, root: str, run: int, out: str) -> dict:
     """One run's incremental load: append history, upsert current, replace changed keys' copies.
 
     Writes `out`/history (partitioned by load_id; a retried load replaces its
-    own rows), and fresh `out`/current and `out`/curated folders built from
-    the prior state, never overwriting what they read. Returns the paths.
+    own rows), and `out`/current/load_id=R and `out`/curated/load_id=R built
+    from the prior state; a retry overwrites only its own load's folders and
+    never what it reads. Returns the paths.
     """
     prior, incoming = _split_at_run(spark, root, run)
     hist_path = f"{out}/history"
@@ -328,13 +329,15 @@ def load_person_run(spark: SparkSession, root: str, run: int, out: str) -> dict:
     appended = spark.read.parquet(hist_path).filter(F.col("load_id") == run)
     updates = current_from_history(appended)
     current = prior.join(updates.select("bu_uid"), "bu_uid", "left_anti").unionByName(updates)
-    cur_path = sinks.write_table(current, f"{out}/current")
+    cur_path = f"{out}/current/load_id={run}"
+    current.write.mode("overwrite").parquet(cur_path)
     policies = _person_policies(spark, root)
     before = curate_persons(prior, policies)
     changed = updates.select("bu_uid")
     curated = before.join(changed, "bu_uid", "left_anti").unionByName(
         curate_persons(spark.read.parquet(cur_path).join(changed, "bu_uid", "left_semi"), policies))
-    cur_copies = sinks.write_table(curated, f"{out}/curated")
+    cur_copies = f"{out}/curated/load_id={run}"
+    curated.write.mode("overwrite").parquet(cur_copies)
     return {"history": hist_path, "current": cur_path, "curated": cur_copies}
 
 
