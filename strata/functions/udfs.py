@@ -85,7 +85,9 @@ def parse_feed_lines(line_col, rules=PERSON_REDACTIONS):
         rows = [_parse_feed_line(x, rules) for x in lines]
         return pd.DataFrame(rows, columns=[f.name for f in FEED_LINE_TYPE.fields])
 
-    return _udf(line_col)
+    # Marked nondeterministic so the optimizer evaluates it once per line
+    # instead of copying it into pushed-down filters.
+    return _udf.asNondeterministic()(line_col)
 
 
 def fingerprint_json(doc_col):
@@ -95,7 +97,7 @@ def fingerprint_json(doc_col):
     def _udf(docs: pd.Series) -> pd.Series:
         return pd.Series([None if d is None else jd.fingerprint(jd.loads(d)) for d in docs])
 
-    return _udf(doc_col)
+    return _udf.asNondeterministic()(doc_col)
 
 
 def _policy_trees(policies):

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata import session
 from strata.functions import udfs
 
 # Upper bound on policies shipped to executors with each task.
@@ -33,6 +34,7 @@ def load_policies(policies: DataFrame, entity: str) -> list[tuple[str, list[str]
 def project_documents(df: DataFrame, doc: str, policies) -> DataFrame:
     """One row per (document, policy with paths): `service` and `projected` JSON."""
     projected = udfs.project_for_policies(F.col(doc), policies)
+    df = df.repartition(session.python_partitions(df.sparkSession), doc)
     return (
         df.withColumn("_p", F.explode(projected))
         .withColumn("service", F.col("_p.service"))
@@ -45,6 +47,7 @@ def curate(df: DataFrame, doc: str, policies, entity: str, out_doc: str | None =
     """One row per non-empty copy: `service` plus the copy in `out_doc` (default: `doc`)."""
     copies = udfs.curated_copies(F.col(doc), policies, entity)
     out_doc = out_doc or doc
+    df = df.repartition(session.python_partitions(df.sparkSession), doc)
     return (
         df.withColumn("_c", F.explode(copies))
         .withColumn("service", F.col("_c.service"))

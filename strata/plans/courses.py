@@ -49,8 +49,12 @@ def course_key_cast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted courses with fingerprints, checkpointed (read by several branches)."""
+    session.checkpoint_root(spark)
     keyed = courses.key_cast(courses.flatten(_active_pages(spark, root)))
-    return keyed.filter(F.col("reject_reason").isNull()).withColumn("fp", udfs.fingerprint_json(F.col("course_data")))
+    accepted = keyed.filter(F.col("reject_reason").isNull())
+    accepted = accepted.repartition(session.python_partitions(spark), "page_id", "group_pos", "course_pos")
+    return accepted.withColumn("fp", udfs.fingerprint_json(F.col("course_data"))).checkpoint(eager=True)
 
 
 def stored_courses(accepted: DataFrame) -> DataFrame:

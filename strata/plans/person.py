@@ -29,7 +29,10 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return feed.records(_parsed(spark, root))
+    """Usable records, parsed once and checkpointed: history, current state and
+    reports all read them several times, and parsing is the costly Python step."""
+    session.checkpoint_root(spark)
+    return feed.records(_parsed(spark, root)).checkpoint(eager=True)
 
 
 def person_feed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +218,8 @@ def person_load_summary(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     lines = read_table(spark, root, "person_lines")
     requests = read_table(spark, root, "feed_requests")
-    parsed = feed.parsed_lines(lines, requests)
+    session.checkpoint_root(spark)
+    parsed = feed.parsed_lines(lines, requests).drop("line", "data").checkpoint(eager=True)
     quarantined = feed.quarantine(lines, requests, parsed)
     return load_summary(parsed, quarantined, stored_versions(feed.records(parsed)), requests)
 

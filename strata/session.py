@@ -68,6 +68,16 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def python_partitions(spark: SparkSession) -> int:
+    """Partition count for stages that run Python per row.
+
+    Python costs far more per byte than JVM code, so these stages get an
+    explicit hash repartition that adaptive execution does not coalesce.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import session
 from strata.functions.udfs import PERSON_REDACTIONS, parse_feed_lines
 from strata.sources.tables import read_table
 
@@ -44,6 +45,7 @@ def counted_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
 def parsed_lines(lines: DataFrame, requests: DataFrame, rules=PERSON_REDACTIONS) -> DataFrame:
     """Final-attempt lines with the parse result columns (reason, personid, data, redacted, fp, sensitive)."""
     final = counted_lines(lines, requests).filter(F.col("final"))
+    final = final.repartition(session.python_partitions(lines.sparkSession), "request_id", "line_no")
     return final.withColumn("_p", parse_feed_lines(F.col("line"), rules)).select(
         "request_id", "line_no", "received_at", "batch_id", "run_id", "line", "_p.*"
     )
