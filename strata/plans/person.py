@@ -118,8 +118,10 @@ def nonempty_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_rows(spark: SparkSession, root: str, service: str = "student_gpa") -> DataFrame:
-    """One consumer's per-service person rows."""
-    return person_curation(spark, root).filter(F.col("service") == service).drop("service")
+    """One consumer's per-service person rows; only that consumer's policy is applied."""
+    current = current_from_history(stored_versions(_records(spark, root)))
+    policies = [p for p in _person_policies(spark, root) if p[0] == service]
+    return curate_persons(current, policies).filter(F.col("service") == service).drop("service")
 
 
 def field_presence_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata import session
+
 FEED_TABLES = (
     "term_feed", "id_sources", "id_responses", "term_lookups",
     "feed_requests", "person_lines", "course_pages", "service_policies",
@@ -15,6 +17,8 @@ FEED_TABLES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one landed table; also applies the session settings jobs rely on."""
+    session.prepare(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
