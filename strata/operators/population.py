@@ -23,14 +23,12 @@ def responses_of_kind(responses: DataFrame, sources: DataFrame, kind: str) -> Da
 
 
 def extracted_ids(responses: DataFrame, sources: DataFrame) -> DataFrame:
-    """Distinct (run_id, source, id) over all three source kinds."""
-    parts = [
-        envelopes.student_ids(responses_of_kind(responses, sources, "student_records")),
-        envelopes.hr_active_ids(responses_of_kind(responses, sources, "hr")),
-        envelopes.directory_ids(responses_of_kind(responses, sources, "directory")),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.distinct()
+    """Distinct (run_id, source, id) over all three source kinds: one scan, one parse per body."""
+    kinds = sources.select("source", "kind")
+    ok = responses.filter(F.col("http_status") == 200).join(kinds, "source")
+    ids = ok.select("run_id", "source",
+                    F.explode(envelopes.ids_by_kind(envelopes.parse("body"), F.col("kind"))).alias("id"))
+    return ids.filter(F.col("id").isNotNull() & (F.col("id") != "")).distinct()
 
 
 def source_roles(sources: DataFrame) -> DataFrame:

@@ -84,3 +84,27 @@ def directory_ids(responses: DataFrame) -> DataFrame:
     res = objs.select("run_id", "source",
                       F.explode(get(F.col("_o"), "$.entity.resources", "array<variant>")).alias("_r"))
     return non_empty_ids(res, string_at(F.col("_r"), "$.attributes.PersonBuid")).select("run_id", "source", "id")
+
+
+def _non_null(arr: Column) -> Column:
+    return F.coalesce(arr, F.array().cast("array<variant>"))
+
+
+def ids_by_kind(v: Column, kind_col: Column, status: str = HR_ACTIVE_STATUS) -> Column:
+    """array<string> of candidate IDs of one parsed body, by its source kind.
+
+    One parse and one pass per response serve all three source kinds.
+    """
+    student = F.transform(_non_null(envelope_rows(v)), lambda e: string_at(e, "$.CAMPUS_ID"))
+    hr_rows = F.filter(_non_null(get(v, "$.ET_EMP_LIST", "array<variant>")),
+                       lambda e: string_at(e, "$.EMP_STATUS") == status)
+    hr = F.transform(hr_rows, lambda e: string_at(e, "$.BUID"))
+    objects = F.coalesce(get(v, "$", "array<variant>"), F.array(v))
+    directory = F.flatten(F.transform(objects, lambda o: F.transform(
+        _non_null(get(o, "$.entity.resources", "array<variant>")),
+        lambda r: string_at(r, "$.attributes.PersonBuid"))))
+    return (
+        F.when(kind_col == "student_records", student)
+        .when(kind_col == "hr", hr)
+        .when(kind_col == "directory", F.when(v.isNotNull(), directory))
+    )
