@@ -150,8 +150,8 @@ def refresh_course_layers(spark: SparkSession, root: str, out: str) -> dict:
     """Full course job: history (by load), current, per-service copies and load summary."""
     session.prepare(spark)
     hist_path = f"{out}/history"
-    sinks.append_history(stored_courses(_accepted(spark, root)).withColumn("load_id", F.col("run_id")), hist_path)
-    hist = spark.read.parquet(hist_path)
+    hist = sinks.append_history(
+        stored_courses(_accepted(spark, root)).withColumn("load_id", F.col("run_id")), hist_path)
     cur_path = sinks.write_table(current_courses(hist), f"{out}/current")
     curated_path = sinks.write_table(
         curate_courses(spark.read.parquet(cur_path), _course_policies(spark, root)), f"{out}/curated")

@@ -331,8 +331,8 @@ def load_person_run(spark: SparkSession, root: str, run: int, out: str) -> dict:
     """
     prior, incoming = _split_at_run(spark, root, run)
     hist_path = f"{out}/history"
-    sinks.append_history(appended_rows(prior, incoming, run), hist_path)
-    appended = spark.read.parquet(hist_path).filter(F.col("load_id") == run)
+    hist = sinks.append_history(appended_rows(prior, incoming, run), hist_path)
+    appended = hist.filter(F.col("load_id") == run)
     updates = current_from_history(appended)
     current = prior.join(updates.select("bu_uid"), "bu_uid", "left_anti").unionByName(updates)
     cur_path = f"{out}/current/load_id={run}"
@@ -344,7 +344,7 @@ def load_person_run(spark: SparkSession, root: str, run: int, out: str) -> dict:
         curate_persons(spark.read.parquet(cur_path).join(changed, "bu_uid", "left_semi"), policies))
     cur_copies = f"{out}/curated/load_id={run}"
     curated.write.mode("overwrite").parquet(cur_copies)
-    return {"history": hist_path, "current": cur_path, "curated": cur_copies}
+    return {"history": hist_path, "current": cur_path, "curated": cur_copies, "history_table": hist}
 
 
 def person_history_append(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
@@ -352,7 +352,7 @@ def person_history_append(spark: SparkSession, root: str, run: int = DEFAULT_RUN
     out = session.new_run_dir(spark, "person_load")
     paths = load_person_run(spark, root, run, out)
     return (
-        spark.read.parquet(paths["history"]).filter(F.col("load_id") == run)
+        paths["history_table"].filter(F.col("load_id") == run)
         .select("request_id", "line_no", "load_id", "bu_uid", "person_data", "dl_insert_date")
     )
 
@@ -386,8 +386,8 @@ def refresh_person_layers(spark: SparkSession, root: str, out: str) -> dict:
     quarantined = feed.quarantine(lines, requests, parsed)
     sinks.write_table(quarantined, f"{out}/quarantine")
     hist_path = f"{out}/history"
-    sinks.append_history(stored_versions(feed.records(parsed)).withColumn("load_id", F.col("run_id")), hist_path)
-    hist = spark.read.parquet(hist_path)
+    hist = sinks.append_history(
+        stored_versions(feed.records(parsed)).withColumn("load_id", F.col("run_id")), hist_path)
     cur_path = sinks.write_table(current_from_history(hist), f"{out}/current")
     current = spark.read.parquet(cur_path)
     curated_path = sinks.write_table(curate_persons(current, _person_policies(spark, root)), f"{out}/curated")
@@ -408,9 +408,8 @@ def person_layers_rebuild(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     out = session.new_run_dir(spark, "person_rebuild")
     hist_path = f"{out}/history"
-    sinks.append_history(
+    hist = sinks.append_history(
         stored_versions(_records(spark, root)).withColumn("load_id", F.col("run_id")), hist_path)
-    hist = spark.read.parquet(hist_path)
     cur_path = sinks.write_table(current_from_history(hist), f"{out}/current")
     curated_path = sinks.write_table(
         curate_persons(spark.read.parquet(cur_path), _person_policies(spark, root)), f"{out}/curated")

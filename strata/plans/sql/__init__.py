@@ -50,7 +50,7 @@ def resolve(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql"))
+    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and not f.startswith("_"))
 
 
 def all_sql() -> dict[str, str]:

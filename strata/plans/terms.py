@@ -92,9 +92,9 @@ def refresh_terms(spark: SparkSession, root: str, out: str) -> dict:
     sinks.write_table(periods.loaded(shredded), f"{out}/current")
     current = spark.read.parquet(f"{out}/current")
     selection = periods.active_selection(current).drop("response_id")
-    sinks.replace_partitions(selection, f"{out}/curated", ["service", "acad_career"])
+    curated = sinks.replace_partitions(selection, f"{out}/curated", ["service", "acad_career"])
     return {"raw": f"{out}/raw", "quarantine": f"{out}/quarantine", "current": f"{out}/current",
-            "curated": f"{out}/curated", "selection": selection}
+            "curated": f"{out}/curated", "curated_table": curated}
 
 
 def term_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +104,7 @@ def term_refresh(spark: SparkSession, root: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], _active_schema(spark, root)).select(*cols)
     anchored = periods.anchors(spark.read.parquet(paths["current"])).select("acad_career")
-    return spark.read.parquet(paths["curated"]).join(anchored, "acad_career", "left_semi").select(*cols)
+    return paths["curated_table"].join(anchored, "acad_career", "left_semi").select(*cols)
 
 
 def _active_schema(spark: SparkSession, root: str):
@@ -123,5 +123,5 @@ def active_terms_scope_replace(spark: SparkSession, root: str) -> DataFrame:
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
     final = selection.join(last, ["acad_career", "response_id"], "left_semi").drop("response_id")
     path = session.new_run_dir(spark, "active_terms")
-    sinks.replace_partitions(final, path, ["service", "acad_career"])
-    return spark.read.parquet(path).select("service", *periods.TERM_COLUMNS)
+    table = sinks.replace_partitions(final, path, ["service", "acad_career"])
+    return table.select("service", *periods.TERM_COLUMNS)

@@ -13,14 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def append_history(df: DataFrame, path: str, load_col: str = "load_id") -> None:
-    """Write history rows partitioned by load; a rerun of a load replaces its partition."""
+def append_history(df: DataFrame, path: str, load_col: str = "load_id") -> DataFrame:
+    """Write history rows partitioned by load; a rerun of a load replaces its partition.
+
+    Returns the whole history table read back (with the written schema, so a
+    load that stored nothing still reads as an empty table).
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(load_col)
         .parquet(path)
     )
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> str:
@@ -29,14 +34,18 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, cols) -> None:
-    """Replace only the partitions (by `cols`) present in `df`; others stay."""
+def replace_partitions(df: DataFrame, path: str, cols) -> DataFrame:
+    """Replace only the partitions (by `cols`) present in `df`; others stay.
+
+    Returns the whole table read back with the written schema.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
     )
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:

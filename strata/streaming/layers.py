@@ -74,8 +74,8 @@ class _Layers:
                                               "fp", "_bucket")
         stored = classified.filter(F.col("change").isin("new", "changed")).select(*self.history_cols) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sinks.append_history(stored, f"{self.out}/history", "batch_id")
-        appended = self.spark.read.parquet(f"{self.out}/history").filter(F.col("batch_id") == batch_id)
+        hist = sinks.append_history(stored, f"{self.out}/history", "batch_id")
+        appended = hist.filter(F.col("batch_id") == batch_id)
         updates = history.latest_per_key(appended, self.keys, self.order, [self.doc, self.order[0], "fp"]) \
             .withColumnRenamed(self.order[0], "modified_date")
         current = prior.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
