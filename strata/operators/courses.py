@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sizing import broadcast_if_small
 from strata.sources import envelopes as env
 
 COURSE_KEY = ["academic_career", "term_code", "course_id", "session_code"]
@@ -20,9 +21,11 @@ _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def restrict_to_active(pages: DataFrame, active_strms: DataFrame) -> DataFrame:
-    """Successful pages whose term_code is an active term (semi-join on a small term list)."""
+    """Successful pages whose term_code is an active term (semi-join on a size-checked term list)."""
     active = active_strms.select(F.col("strm").alias("term_code")).distinct()
-    return pages.filter(F.col("http_status") == 200).join(F.broadcast(active), "term_code", "left_semi")
+    if not pages.isStreaming:
+        active = broadcast_if_small(active)
+    return pages.filter(F.col("http_status") == 200).join(active, "term_code", "left_semi")
 
 
 def flatten(pages: DataFrame) -> DataFrame:

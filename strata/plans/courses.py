@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata import session
 from strata.functions import udfs
 from strata.operators import courses, curation, history
+from strata.operators.sizing import broadcast_if_small
 from strata.plans import person, terms
 from strata.sinks import tables as sinks
 from strata.sources.tables import read_table
@@ -123,7 +124,7 @@ def load_summary(spark: SparkSession, root: str, hist: DataFrame | None = None)
         F.count(F.lit(1)).alias("received"), F.count_if(F.col("reject_reason").isNotNull()).cast("long").alias("rejected"))
     stored = hist.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored"))
     failed = (
-        pages.filter(F.col("http_status") != 200).join(F.broadcast(active), "term_code", "left_semi")
+        pages.filter(F.col("http_status") != 200).join(broadcast_if_small(active), "term_code", "left_semi")
         .groupBy("run_id").agg(F.countDistinct("term_code").alias("failed_terms"))
     )
     z = F.lit(0).cast("long")

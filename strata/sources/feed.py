@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import session
 from strata.functions.udfs import PERSON_REDACTIONS, parse_feed_lines
+from strata.operators.sizing import broadcast_if_small
 from strata.sources.tables import read_table
 
 ARRIVAL_ORDER = ["received_at", "request_id", "line_no"]
@@ -32,12 +33,16 @@ def final_attempts(requests: DataFrame) -> DataFrame:
 def counted_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct (request_id, line_no) lines with their batch, run and `final` flag.
 
-    Lines whose request is unknown are never final.
+    Lines whose request is unknown are never final. The raw lines are shuffled
+    once, by request: that one partitioning serves the removal of copies, the
+    join to the request's attempt and the Python parse (a request's lines are
+    one batch, so no partition is hot).
     """
-    distinct = lines.dropDuplicates(["request_id", "line_no"])
+    n = session.python_partitions(lines.sparkSession)
+    distinct = lines.repartition(n, "request_id").dropDuplicates(["request_id", "line_no"])
     req = final_attempts(requests).select("request_id", "batch_id", "run_id", "attempt", "final")
     return (
-        distinct.join(req, "request_id", "left")
+        distinct.join(broadcast_if_small(req), "request_id", "left")
         .withColumn("final", F.coalesce(F.col("final"), F.lit(False)))
     )
 
@@ -45,7 +50,6 @@ def counted_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
 def parsed_lines(lines: DataFrame, requests: DataFrame, rules=PERSON_REDACTIONS) -> DataFrame:
     """Final-attempt lines with the parse result columns (reason, personid, data, redacted, fp, sensitive)."""
     final = counted_lines(lines, requests).filter(F.col("final"))
-    final = final.repartition(session.python_partitions(lines.sparkSession), "request_id", "line_no")
     return final.withColumn("_p", parse_feed_lines(F.col("line"), rules)).select(
         "request_id", "line_no", "received_at", "batch_id", "run_id", "line", "_p.*"
     )
