@@ -3,7 +3,8 @@
 Lookups stream in; the population's role flags are a static table joined to
 the stream. A lookup is final at its first attempt answered with 200 or at
 its last allowed attempt. State per (run_id, buid) holds the entries of
-final lookups so far and is removed when the person is emitted.
+final lookups so far and is removed when the person is emitted, which
+happens once the lookups of its roles (student, faculty) are final.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ def _gather_fn(key, batches, state):
     first = pdf.iloc[0]
     expects = [r for r, flag in (("student", first["expects_student"]), ("faculty", first["expects_faculty"])) if flag]
     for row in pdf.itertuples(index=False):
-        if row.role not in expects or st[row.role] is not None:
+        # Lookups of roles the person does not need still contribute their
+        # entries when final, as in the batch gather.
+        if row.role not in st or st[row.role] is not None:
             continue
         if row.http_status == 200:
             st[row.role] = list(row.entries) if row.entries is not None else []
