@@ -22,12 +22,15 @@ DEFAULT_RUN = 20251117
 
 
 def _active_strms(spark: SparkSession, root: str) -> DataFrame:
-    return terms.active_term_selection(spark, root).select("strm")
+    """Distinct active term codes of the chosen term snapshot (a handful per career), checkpointed."""
+    session.checkpoint_root(spark)
+    return terms.active_term_selection(spark, root).select("strm").distinct().checkpoint(eager=True)
 
 
-def _active_pages(spark: SparkSession, root: str) -> DataFrame:
+def _active_pages(spark: SparkSession, root: str, active: DataFrame | None = None) -> DataFrame:
     session.prepare(spark)
-    return courses.restrict_to_active(read_table(spark, root, "course_pages"), _active_strms(spark, root))
+    active = active if active is not None else _active_strms(spark, root)
+    return courses.restrict_to_active(read_table(spark, root, "course_pages"), active)
 
 
 def active_course_restrict(spark: SparkSession, root: str) -> DataFrame:
@@ -49,13 +52,19 @@ def course_key_cast(spark: SparkSession, root: str) -> DataFrame:
     return courses.key_cast(flat).select("page_id", "group_pos", "course_pos", *courses.COURSE_KEY, "reject_reason")
 
 
-def _accepted(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted courses with fingerprints, checkpointed (read by several branches)."""
+def _keyed(spark: SparkSession, root: str, active: DataFrame | None = None) -> DataFrame:
+    """Keyed courses of active pages, accepted ones fingerprinted; checkpointed once
+    because history, current state and load counts all read them."""
     session.checkpoint_root(spark)
-    keyed = courses.key_cast(courses.flatten(_active_pages(spark, root)))
-    accepted = keyed.filter(F.col("reject_reason").isNull())
-    accepted = accepted.repartition(session.python_partitions(spark), "page_id", "group_pos", "course_pos")
-    return accepted.withColumn("fp", udfs.fingerprint_json(F.col("course_data"))).checkpoint(eager=True)
+    keyed = courses.key_cast(courses.flatten(_active_pages(spark, root, active)))
+    keyed = keyed.repartition(session.python_partitions(spark), "page_id", "group_pos", "course_pos")
+    fp = F.when(F.col("reject_reason").isNull(), udfs.fingerprint_json(F.col("course_data")))
+    return keyed.withColumn("fp", fp).checkpoint(eager=True)
+
+
+def _accepted(spark: SparkSession, root: str, keyed: DataFrame | None = None) -> DataFrame:
+    keyed = keyed if keyed is not None else _keyed(spark, root)
+    return keyed.filter(F.col("reject_reason").isNull())
 
 
 def stored_courses(accepted: DataFrame) -> DataFrame:
@@ -114,12 +123,13 @@ def course_curation(spark: SparkSession, root: str) -> DataFrame:
     return curate_courses(cur, _course_policies(spark, root))
 
 
-def load_summary(spark: SparkSession, root: str, hist: DataFrame | None = None) -> DataFrame:
+def load_summary(spark: SparkSession, root: str, hist: DataFrame | None = None,
+                 keyed: DataFrame | None = None, active: DataFrame | None = None) -> DataFrame:
     pages = read_table(spark, root, "course_pages")
-    active = _active_strms(spark, root).select(F.col("strm").alias("term_code")).distinct()
-    keyed = courses.key_cast(courses.flatten(_active_pages(spark, root)))
-    hist = hist if hist is not None else stored_courses(
-        keyed.filter(F.col("reject_reason").isNull()).withColumn("fp", udfs.fingerprint_json(F.col("course_data"))))
+    active = active if active is not None else _active_strms(spark, root)
+    keyed = keyed if keyed is not None else _keyed(spark, root, active)
+    active = active.select(F.col("strm").alias("term_code"))
+    hist = hist if hist is not None else stored_courses(_accepted(spark, root, keyed))
     recv = keyed.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("received"), F.count_if(F.col("reject_reason").isNotNull()).cast("long").alias("rejected"))
     stored = hist.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored"))
@@ -151,12 +161,14 @@ def refresh_course_layers(spark: SparkSession, root: str, out: str) -> dict:
     """Full course job: history (by load), current, per-service copies and load summary."""
     session.prepare(spark)
     hist_path = f"{out}/history"
+    active = _active_strms(spark, root)
+    keyed = _keyed(spark, root, active)
     hist = sinks.append_history(
-        stored_courses(_accepted(spark, root)).withColumn("load_id", F.col("run_id")), hist_path)
+        stored_courses(_accepted(spark, root, keyed)).withColumn("load_id", F.col("run_id")), hist_path)
     cur_path = sinks.write_table(current_courses(hist), f"{out}/current")
     curated_path = sinks.write_table(
         curate_courses(spark.read.parquet(cur_path), _course_policies(spark, root)), f"{out}/curated")
-    summary_path = sinks.write_table(load_summary(spark, root, hist), f"{out}/load_summary")
+    summary_path = sinks.write_table(load_summary(spark, root, hist, keyed, active), f"{out}/load_summary")
     return {"history": hist_path, "current": cur_path, "curated": curated_path, "load_summary": summary_path}
 
 

@@ -38,12 +38,16 @@ def term_shred(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshot_rows(feed: DataFrame) -> DataFrame:
+    """Envelope rows of the chosen response only (the other bodies are not exploded)."""
     chosen = periods.latest_usable(feed)
-    return periods.feed_rows(feed).join(chosen, "response_id", "left_semi")
+    return periods.feed_rows(feed.join(chosen, "response_id", "left_semi"))
 
 
 def _snapshot_loaded(spark: SparkSession, root: str) -> DataFrame:
-    return periods.loaded(periods.shred(_snapshot_rows(_feed(spark, root))))
+    """Loaded rows of the chosen snapshot, checkpointed: anchors, neighbours and the
+    active-term choice all read them."""
+    session.checkpoint_root(spark)
+    return periods.loaded(periods.shred(_snapshot_rows(_feed(spark, root)))).checkpoint(eager=True)
 
 
 def term_snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +120,10 @@ def active_terms_scope_replace(spark: SparkSession, root: str) -> DataFrame:
     replaced by its latest snapshot that anchors it; other careers keep theirs."""
     feed = _feed(spark, root)
     usable = periods.usable_responses(feed).select("response_id", "fetched_at")
-    rows = periods.feed_rows(feed).join(usable.select("response_id"), "response_id", "left_semi")
-    selection = periods.active_selection(periods.loaded(periods.shred(rows)))
+    rows = periods.feed_rows(feed.join(usable.select("response_id"), "response_id", "left_semi"))
+    session.checkpoint_root(spark)
+    loaded = periods.loaded(periods.shred(rows)).checkpoint(eager=True)
+    selection = periods.active_selection(loaded)
     anchored = selection.select("response_id", "acad_career").distinct().join(usable, "response_id")
     last = anchored.groupBy("acad_career").agg(
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
