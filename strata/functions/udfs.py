@@ -255,3 +255,19 @@ def policy_tree_json(paths_col):
         return pd.Series([None if p is None else jd.dumps(jd.path_tree(list(p))) for p in paths])
 
     return _udf(paths_col)
+
+
+def merge_json(base_col, overlay_col):
+    """Deep merge of two JSON documents: objects merge key by key, otherwise the overlay wins."""
+
+    @F.pandas_udf(T.StringType())
+    def _udf(base: pd.Series, overlay: pd.Series) -> pd.Series:
+        out = []
+        for b, o in zip(base, overlay):
+            if b is None or o is None:
+                out.append(o if b is None else b)
+            else:
+                out.append(jd.dumps(jd.deep_merge(jd.loads(b), jd.loads(o))))
+        return pd.Series(out)
+
+    return _udf(base_col, overlay_col)

@@ -54,3 +54,16 @@ def curate(df: DataFrame, doc: str, policies, entity: str, out_doc: str | None =
         .withColumn(out_doc, F.col("_c.doc"))
         .drop("_c")
     )
+
+
+def merge_documents(base: DataFrame, overlay: DataFrame, keys, doc: str) -> DataFrame:
+    """Deep-merge two keyed document tables; the overlay wins (JSON null included).
+
+    A full outer join on `keys` (shuffled by key, so a key's two documents
+    meet in one task) followed by a per-row merge.
+    """
+    keys = list(keys)
+    b = base.select(*keys, F.col(doc).alias("_base"))
+    o = overlay.select(*keys, F.col(doc).alias("_overlay"))
+    return b.join(o, keys, "full_outer").select(
+        *keys, udfs.merge_json(F.col("_base"), F.col("_overlay")).alias(doc))
