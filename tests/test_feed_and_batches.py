@@ -113,3 +113,60 @@ def test_payloads_cover_every_routed_person_once(spark, data_dir):
     assert set(seen) == ids_only
     terms_count = sum(p.ids for p in payloads if p.route == "terms")
     assert terms_count == sum(1 for r in routed if r.route == "terms")
+
+
+def _replay_history(records):
+    last, stored = {}, set()
+    for r in sorted(records, key=lambda x: (x[4], x[0], x[1])):
+        fp = r[3]
+        if last.get(r[2]) != fp:
+            last[r[2]] = fp
+            stored.add((r[0], r[1]))
+    return stored
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_batch_reports(spark, data_dir, sf):
+    from strata.functions.udfs import PERSON_REDACTIONS, _parse_feed_line
+
+    root = sf_root(data_dir, sf)
+    records, reasons = _feed(root)
+    req = pd.read_parquet(f"{root}/feed_requests.parquet")
+    batch_of = dict(zip(req.request_id, req.batch_id))
+    run_of = dict(zip(req.request_id, req.run_id))
+    lines = pd.read_parquet(f"{root}/person_lines.parquet").drop_duplicates(["request_id", "line_no"])
+    fps = {(r.request_id, r.line_no): _parse_feed_line(r.line, PERSON_REDACTIONS)[4] for r in lines.itertuples()}
+    recs = [(q, n, pid, fps[(q, n)], ts) for q, n, pid, _, ts, _ in records]
+    stored = _replay_history(recs)
+
+    top = req.sort_values("attempt").groupby("batch_id").tail(1).set_index("batch_id")
+    want_outcomes = []
+    for b, grp in req.groupby("batch_id"):
+        t = top.loc[b]
+        mine = [r for r in recs if batch_of[r[0]] == b]
+        discarded = sum(1 for q, n, reason in reasons if reason == "superseded" and batch_of.get(q) == b)
+        want_outcomes.append((b, t.run_id, t.route, len(grp), t.http_status,
+                              bool(t.http_status == 200 and pd.isna(t.error)), len(mine),
+                              len({r[2] for r in mine}), discarded))
+    got = person.batch_fetch_outcomes(spark, root).collect()
+    assert as_multiset(got) == as_multiset(want_outcomes)
+
+    want_summary = []
+    for run in sorted(req.run_id.unique()):
+        received = sum(1 for r in recs if run_of[r[0]] == run)
+        st = sum(1 for k in stored if run_of[k[0]] == run)
+        rejected = sum(1 for q, n, reason in reasons if reason != "superseded" and run_of.get(q) == run)
+        failed = sum(1 for b, t in top.iterrows() if t.run_id == run and (t.http_status != 200 or not pd.isna(t.error)))
+        want_summary.append((run, received, st, received - st, rejected, failed,
+                             "success" if failed == 0 else "partial_success"))
+    assert as_multiset(person.person_load_summary(spark, root).collect()) == as_multiset(want_summary)
+
+    want_rec = {}
+    for q, n, pid, _, _ in recs:
+        entry = want_rec.setdefault(batch_of[q], {"run": run_of[q], "in": set(), "all": set()})
+        entry["all"].add(pid)
+        if (q, n) in stored:
+            entry["in"].add(pid)
+    want = [(b, e["run"], sorted(e["in"]), sorted(e["all"] - e["in"]), len(e["in"]), len(e["all"] - e["in"]))
+            for b, e in want_rec.items()]
+    assert as_multiset(person.load_reconciliation(spark, root).collect()) == as_multiset(want)
