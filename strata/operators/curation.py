@@ -31,10 +31,15 @@ def load_policies(policies: DataFrame, entity: str) -> list[tuple[str, list[str]
     return [(r["service"], list(r["paths"] or [])) for r in rows]
 
 
-def project_documents(df: DataFrame, doc: str, policies) -> DataFrame:
+def _spread(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition by key ahead of a Python stage so it runs on every core."""
+    return df.repartition(session.python_partitions(df.sparkSession), *keys)
+
+
+def project_documents(df: DataFrame, doc: str, policies, keys) -> DataFrame:
     """One row per (document, policy with paths): `service` and `projected` JSON."""
     projected = udfs.project_for_policies(F.col(doc), policies)
-    df = df.repartition(session.python_partitions(df.sparkSession), doc)
+    df = _spread(df, keys)
     return (
         df.withColumn("_p", F.explode(projected))
         .withColumn("service", F.col("_p.service"))
@@ -43,11 +48,11 @@ def project_documents(df: DataFrame, doc: str, policies) -> DataFrame:
     )
 
 
-def curate(df: DataFrame, doc: str, policies, entity: str, out_doc: str | None = None) -> DataFrame:
+def curate(df: DataFrame, doc: str, policies, entity: str, keys, out_doc: str | None = None) -> DataFrame:
     """One row per non-empty copy: `service` plus the copy in `out_doc` (default: `doc`)."""
     copies = udfs.curated_copies(F.col(doc), policies, entity)
     out_doc = out_doc or doc
-    df = df.repartition(session.python_partitions(df.sparkSession), doc)
+    df = _spread(df, keys)
     return (
         df.withColumn("_c", F.explode(copies))
         .withColumn("service", F.col("_c.service"))

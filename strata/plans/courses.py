@@ -113,7 +113,7 @@ def _course_policies(spark: SparkSession, root: str):
 
 
 def curate_courses(current: DataFrame, policies) -> DataFrame:
-    out = curation.curate(current, "course_data", policies, "course")
+    out = curation.curate(current, "course_data", policies, "course", courses.COURSE_KEY)
     return out.select("service", *courses.COURSE_KEY, "course_data", "modified_date")
 
 

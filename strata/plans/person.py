@@ -94,7 +94,7 @@ def _person_policies(spark: SparkSession, root: str):
 
 
 def curate_persons(current: DataFrame, policies) -> DataFrame:
-    out = curation.curate(current, "person_data", policies, "person")
+    out = curation.curate(current, "person_data", policies, "person", ["bu_uid"])
     return out.select("service", "bu_uid", "person_data", "modified_date")
 
 
@@ -107,7 +107,7 @@ def person_curation(spark: SparkSession, root: str) -> DataFrame:
 def document_projection(spark: SparkSession, root: str) -> DataFrame:
     """Every current person document projected onto every person policy with paths."""
     current = current_from_history(stored_versions(_records(spark, root)))
-    out = curation.project_documents(current, "person_data", _person_policies(spark, root))
+    out = curation.project_documents(current, "person_data", _person_policies(spark, root), ["bu_uid"])
     return out.select("service", "bu_uid", "projected")
 
 
