@@ -85,7 +85,10 @@ class _Layers:
         prev_curated = self.spark.read.parquet(prev_path) if prev_path else None
         changed = updates.select(*self.keys)
         fresh = self.curate(self.spark.read.parquet(cur_path).join(changed, self.keys, "left_semi"))
-        curated = fresh if prev_curated is None else prev_curated.join(changed, self.keys, "left_anti").unionByName(fresh)
+        if prev_curated is not None:
+            kept = prev_curated.join(changed, self.keys, "left_anti")
+            fresh = kept.unionByName(fresh).select(*fresh.columns)
+        curated = fresh
         curated.write.mode("overwrite").parquet(_version_path(f"{self.out}/curated", batch_id))
 
     def final(self, name: str) -> DataFrame:

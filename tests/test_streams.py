@@ -44,3 +44,36 @@ def test_lookup_gather_stream(spark, data_dir):
     assert set(streamed) == want
     for key, value in streamed.items():
         assert value == batch[key]
+
+
+def _land_in_parts(src_root, dst, parts):
+    """Copy the odd tables, with person_lines cut into `parts` files in arrival order."""
+    import os
+
+    os.makedirs(dst, exist_ok=True)
+    for name in ("feed_requests", "service_policies"):
+        pd.read_parquet(f"{src_root}/{name}.parquet").to_parquet(f"{dst}/{name}.parquet")
+    lines = pd.read_parquet(f"{src_root}/person_lines.parquet").sort_values(["received_at", "request_id", "line_no"])
+    size = -(-len(lines) // parts)
+    return [lines.iloc[i * size:(i + 1) * size] for i in range(parts)]
+
+
+def test_person_layers_resume_after_stop(spark, data_dir, tmp_path):
+    from strata.plans import person
+
+    src = sf_root(data_dir, "odd")
+    land = str(tmp_path / "landing")
+    chunks = _land_in_parts(src, land, 3)
+    out = str(tmp_path / "layers")
+    # first run sees two files, then stops; the third file lands and the job resumes
+    chunks[0].to_parquet(f"{land}/person_lines.parquet")
+    chunks[1].to_parquet(f"{land}/person_lines-0001.parquet")
+    layers.run_person_layers(spark, land, out)
+    chunks[2].to_parquet(f"{land}/person_lines-0002.parquet")
+    resumed = layers.run_person_layers(spark, land, out)
+    assert as_multiset(resumed.final("current").select("bu_uid", "person_data", "modified_date").collect()) == \
+        as_multiset(person.person_refresh(spark, src).collect())
+    history = spark.read.parquet(f"{out}/history").drop("batch_id", "fp").collect()
+    assert as_multiset(history) == as_multiset(person.person_change_history(spark, src).collect())
+    curated = resumed.final("curated").collect()
+    assert as_multiset(curated) == as_multiset(person.person_curation(spark, src).collect())
