@@ -70,22 +70,31 @@ def summary(flags: DataFrame) -> DataFrame:
     )
 
 
-def approx_summary(tagged: DataFrame, rsd: float = 0.002) -> DataFrame:
-    """Sketch-based per-run totals: no shuffle of IDs, one HyperLogLog per run and role set.
-
-    both = students + faculty - |students or faculty|; other_only = total - |students or faculty|.
+def approx_summary(tagged: DataFrame, lg_nominal_entries: int = 16) -> DataFrame:
+    """Sketch-based per-run totals: one Theta sketch per run and role, no shuffle of IDs.
+
+    Theta sketches merge across partitions (partial aggregation) and support
+    set operations: both = |students AND faculty|, other_only = |all NOT
+    (students OR faculty)|. A sketch is exact up to 2^lg_nominal_entries
+    distinct IDs and has a relative standard error of about
+    1/sqrt(2^lg_nominal_entries) beyond.
     """
-    sf = F.col("role").isin("student", "faculty")
-    agg = tagged.groupBy("run_id").agg(
-        F.approx_count_distinct("id", rsd).alias("total"),
-        F.approx_count_distinct(F.when(F.col("role") == "student", F.col("id")), rsd).alias("students"),
-        F.approx_count_distinct(F.when(F.col("role") == "faculty", F.col("id")), rsd).alias("faculty"),
-        F.approx_count_distinct(F.when(sf, F.col("id")), rsd).alias("_sf"),
+    def sketch(col):
+        return F.theta_sketch_agg(col, lg_nominal_entries)
+
+    def est(col):
+        return F.theta_sketch_estimate(col).cast("long")
+
+    sk = tagged.groupBy("run_id").agg(
+        sketch("id").alias("_all"),
+        sketch(F.when(F.col("role") == "student", F.col("id"))).alias("_s"),
+        sketch(F.when(F.col("role") == "faculty", F.col("id"))).alias("_f"),
+    )
+    return sk.select(
+        "run_id", est("_all").alias("total"), est("_s").alias("students"), est("_f").alias("faculty"),
+        est(F.theta_intersection("_s", "_f")).alias("both"),
+        est(F.theta_difference("_all", F.theta_union("_s", "_f"))).alias("other_only"),
     )
-    both = F.greatest(F.lit(0), F.col("students") + F.col("faculty") - F.col("_sf"))
-    other = F.greatest(F.lit(0), F.col("total") - F.col("_sf"))
-    return agg.select("run_id", "total", "students", "faculty",
-                      both.cast("long").alias("both"), other.cast("long").alias("other_only"))
 
 
 def gate(responses: DataFrame, sources: DataFrame) -> DataFrame:
