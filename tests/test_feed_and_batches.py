@@ -170,3 +170,46 @@ def test_batch_reports(spark, data_dir, sf):
     want = [(b, e["run"], sorted(e["in"]), sorted(e["all"] - e["in"]), len(e["in"]), len(e["all"] - e["in"]))
             for b, e in want_rec.items()]
     assert as_multiset(person.load_reconciliation(spark, root).collect()) == as_multiset(want)
+
+
+def test_size_quantiles_within_rank_tolerance(spark, data_dir):
+    import bisect
+
+    root = sf_root(data_dir, "sf0.01")
+    records, _ = _feed(root)
+    lines = pd.read_parquet(f"{root}/person_lines.parquet").drop_duplicates(["request_id", "line_no"])
+    raw = {(r.request_id, r.line_no): r.line for r in lines.itertuples()}
+    sizes = {}
+    for q, n, _, _, _, run in records:
+        sizes.setdefault(run, []).append(len(_data_text(raw[(q, n)])))
+    got = {r.run_id: r for r in person.document_size_quantiles(spark, root).collect()}
+    assert set(got) == set(sizes)
+    for run, values in sizes.items():
+        values.sort()
+        n = len(values)
+        r = got[run]
+        assert r.records == n and r.max_size == values[-1]
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (run, q, v)
+
+
+def _data_text(line):
+    """Raw text of the top-level "data" value (last occurrence), found by decoding each member."""
+    decoder = json.JSONDecoder()
+    i = line.index("{") + 1
+    found = None
+    while True:
+        while line[i] in " \t\r\n,":
+            i += 1
+        if line[i] == "}":
+            return found
+        key, i = json.decoder.scanstring(line, i + 1)
+        i = line.index(":", i) + 1
+        while line[i] in " \t\r\n":
+            i += 1
+        _, end = decoder.raw_decode(line, i)
+        if key == "data":
+            found = line[i:end]
+        i = end
