@@ -271,3 +271,13 @@ def merge_json(base_col, overlay_col):
         return pd.Series(out)
 
     return _udf(base_col, overlay_col)
+
+
+def present_paths(doc_col):
+    """array<string>: slash paths of object keys holding a non-null value in a document."""
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def _udf(docs: pd.Series) -> pd.Series:
+        return pd.Series([[] if d is None else sorted(jd.node_paths(jd.loads(d))) for d in docs])
+
+    return _udf(doc_col)

@@ -194,3 +194,26 @@ def curated_service_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.max("modified_date").alias("latest"))
 
 
+
+
+def policy_path_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many current documents each policy path reaches (looking through arrays).
+
+    A path that reaches no document is dead configuration: a typo, a wrong
+    case or a section the feed no longer sends. Paths are compared as the
+    projection compares them (leading slashes dropped, case-sensitive).
+    """
+    def reach(current: DataFrame, doc: str, keys, entity: str) -> DataFrame:
+        spread = current.repartition(session.python_partitions(spark), *keys)
+        return spread.select(F.explode(udfs.present_paths(F.col(doc))).alias("path")).groupBy("path").agg(
+            F.count(F.lit(1)).alias("documents")).withColumn("entity", F.lit(entity))
+
+    persons = person.current_from_history(person.stored_versions(person._records(spark, root)))
+    courses_now = current_courses(stored_courses(_accepted(spark, root)))
+    reached = reach(persons, "person_data", ["bu_uid"], "person").unionByName(
+        reach(courses_now, "course_data", courses.COURSE_KEY, "course"))
+    paths = read_table(spark, root, "service_policies").select(
+        "entity", "service", F.explode(F.array_distinct("paths")).alias("policy_path"))
+    paths = paths.withColumn("path", F.regexp_replace("policy_path", "^/+", ""))
+    return paths.join(reached, ["entity", "path"], "left").select(
+        "entity", "service", "policy_path", F.coalesce("documents", F.lit(0)).cast("long").alias("documents"))

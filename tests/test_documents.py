@@ -160,3 +160,8 @@ def test_projection_is_idempotent(doc, segments):
     tree = jd.path_tree(["/" + "/".join(s) for s in segments])
     once = jd.project(doc, tree)
     assert jd.project(once, tree) == once
+
+
+def test_node_paths_look_through_arrays():
+    doc = {"a": [{"b": 1}, {"b": None, "c": {}}], "d": None, "e": {"f": [[{"g": "x"}]]}}
+    assert jd.node_paths(doc) == {"a", "a/b", "a/c", "e", "e/f", "e/f/g"}

@@ -153,3 +153,33 @@ def test_reports(spark, data_dir):
     for path in audit:
         persons = {r[3] for r in recs if path in r[7]}
         assert audit[path] == (len(persons), 0)
+
+
+def _reaches(node, segments):
+    if not segments:
+        return node is not None
+    if isinstance(node, list):
+        return any(_reaches(e, segments) for e in node)
+    if isinstance(node, dict) and segments[0] in node and node[segments[0]] is not None:
+        return _reaches(node[segments[0]], segments[1:])
+    return False
+
+
+def test_policy_path_coverage_for_persons(spark, data_dir):
+    from strata.plans import courses
+
+    root = sf_root(data_dir, "odd")
+    recs = _records(root)
+    last, current = {}, {}
+    for r in recs:
+        if last.get(r[3]) != r[6]:
+            last[r[3]] = r[6]
+            current[r[3]] = json.loads(r[5])
+    policies = pd.read_parquet(f"{root}/service_policies.parquet")
+    want = []
+    for p in policies[policies.entity == "person"].itertuples():
+        for path in dict.fromkeys(p.paths):
+            segs = path.lstrip("/").split("/")
+            want.append(("person", p.service, path, sum(1 for d in current.values() if _reaches(d, segs))))
+    got = [r for r in courses.policy_path_coverage(spark, root).collect() if r.entity == "person"]
+    assert as_multiset(got) == as_multiset(want)
