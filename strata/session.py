@@ -43,10 +43,14 @@ _SHIPPED: set = set()
 
 
 def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per SparkContext)."""
+    """In local mode, make this package importable by Python workers (once per SparkContext).
+
+    On a cluster the package is installed on the executors or passed with
+    `spark-submit --py-files`, as any Python dependency of a Spark job.
+    """
     sc = spark.sparkContext
     ident = id(sc._jsc)
-    if ident in _SHIPPED:
+    if ident in _SHIPPED or not _is_local(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="strata-pkg-"), "strata.zip")
