@@ -176,8 +176,14 @@ def person_request_payloads(spark: SparkSession, root: str, threshold: int = TER
         F.when(F.size("_s") > 0, F.struct(s_list.alias("uid_car_term"))).alias("student"),
         F.when(F.size("_f") > 0, F.struct(f_list.alias("emplid_term"))).alias("faculty"),
     )
+    # Entry fields keep explicit JSON nulls; an empty student or faculty
+    # section is left out of the document altogether.
+    keep_nulls = {"ignoreNullFields": "false"}
+    payload = F.to_json(terms_doc, keep_nulls)
+    for section in ("student", "faculty"):
+        payload = F.replace(payload, F.lit(f',"{section}":null'), F.lit(""))
     terms_rows = n_ids.join(per_terms, ["run_id", "batch_no"], "left").select(
-        "run_id", F.lit("terms").alias("route"), "batch_no", "ids", F.to_json(terms_doc).alias("payload"))
+        "run_id", F.lit("terms").alias("route"), "batch_no", "ids", payload.alias("payload"))
 
     per_ids = ids_b.groupBy("run_id", "batch_no").agg(F.sort_array(F.collect_list("buid")).alias("_b"))
     ids_doc = F.struct(F.col("_b").alias("buids"), objects.alias("objects"),

@@ -183,3 +183,43 @@ def test_policy_path_coverage_for_persons(spark, data_dir):
             want.append(("person", p.service, path, sum(1 for d in current.values() if _reaches(d, segs))))
     got = [r for r in courses.policy_path_coverage(spark, root).collect() if r.entity == "person"]
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_payload_documents_exact(spark, data_dir):
+    root = sf_root(data_dir, "sf0.01")
+    cancelled = {r.run_id for r in population.source_gate(spark, root).collect()}
+    terms_b = {(r.run_id, r.buid): r.batch_no for r in population.threshold_batches(spark, root).collect()
+               if r.run_id not in cancelled}
+    ids_b = {(r.run_id, r.buid): r.batch_no for r in population.fixed_batches(spark, root).collect()
+             if r.run_id not in cancelled}
+    entries = sorted(_normalized(root), key=lambda e: (e[0], e[1], e[3]))
+    objects = ["student", "affiliate", "faculty", "employee"]
+    want = {}
+    for (run, buid), b in terms_b.items():
+        doc = want.setdefault((run, "terms", b), {"ids": 0, "s": [], "f": []})
+        doc["ids"] += 1
+    for run, buid, role, pos, value, career, strm in entries:
+        b = terms_b.get((run, buid))
+        if b is None:
+            continue
+        doc = want[(run, "terms", b)]
+        if role == "student":
+            doc["s"].append({"buid": value, "acad_career": career, "strm": strm})
+        else:
+            doc["f"].append({"emplid": value, "strm": strm})
+    expected = {}
+    for key, d in want.items():
+        payload = {"objects": objects, "options": {"response_format": "ndjson", "batch_size": len(d["s"]) + len(d["f"]) + 1}}
+        if d["s"]:
+            payload["student"] = {"uid_car_term": d["s"]}
+        if d["f"]:
+            payload["faculty"] = {"emplid_term": d["f"]}
+        expected[key] = (d["ids"], payload)
+    ids_docs = {}
+    for (run, buid), b in sorted(ids_b.items()):
+        ids_docs.setdefault((run, "ids_only", b), []).append(buid)
+    for key, buids in ids_docs.items():
+        expected[key] = (len(buids), {"buids": buids, "objects": objects, "options": {"response_format": "ndjson"}})
+    got = {(r.run_id, r.route, r.batch_no): (r.ids, json.loads(r.payload))
+           for r in population.person_request_payloads(spark, root).collect()}
+    assert got == expected
