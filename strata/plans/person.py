@@ -165,6 +165,7 @@ def delivery_skew_top(spark: SparkSession, root: str, top: int = 20) -> DataFram
         deliveries.join(versions, "personid", "left")
         .orderBy(F.col("deliveries").desc(), F.col("personid").asc()).limit(top)
     )
+    # The ranking window sees only the `top` rows kept by the distributed top-k above.
     w = F.row_number().over(Window.orderBy(F.col("deliveries").desc(), F.col("personid")))
     return ranked.select(w.alias("rank"), "personid", "deliveries",
                          F.coalesce("versions", F.lit(0)).cast("long").alias("versions"))
@@ -260,6 +261,7 @@ def late_batch_report(spark: SparkSession, root: str) -> DataFrame:
     top = requests.groupBy("batch_id").agg(
         F.max_by(F.struct("run_id", "finished_at"), "attempt").alias("_t")
     ).select("batch_id", "_t.run_id", "_t.finished_at")
+    # One row per run (a handful per month), so ordering all runs in one window is cheap.
     starts = requests.groupBy("run_id").agg(F.min("sent_at").alias("start"))
     nxt = starts.select(
         "run_id",
