@@ -28,16 +28,27 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return feed.load_parsed_lines(spark, root)
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
-    """Usable records, parsed once and checkpointed: history, current state and
-    reports all read them several times, and parsing is the costly Python step."""
+def _records(spark: SparkSession, root: str, keep_raw: bool = False) -> DataFrame:
+    """Usable records, parsed once.
+
+    By default the records are checkpointed (history, current state and
+    reports read them several times, and parsing is the costly Python step)
+    without the raw line and unredacted document, so no sensitive field is
+    ever written; `data_size` keeps the raw document's length. With
+    `keep_raw` the unredacted document stays and nothing is materialised.
+    """
+    recs = feed.records(_parsed(spark, root)).drop("line")
+    if keep_raw:
+        return recs
     session.checkpoint_root(spark)
-    return feed.records(_parsed(spark, root)).checkpoint(eager=True)
+    recs = recs.withColumn("data_size", F.length("data").cast("long")).drop("data")
+    return recs.checkpoint(eager=True)
 
 
 def person_feed_records(spark: SparkSession, root: str) -> DataFrame:
     """Keyed person records of each batch's final attempt, document as received."""
-    return _records(spark, root).select("request_id", "line_no", "personid", "data", "received_at", "run_id")
+    return _records(spark, root, keep_raw=True).select(
+        "request_id", "line_no", "personid", "data", "received_at", "run_id")
 
 
 def person_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +184,7 @@ def delivery_skew_top(spark: SparkSession, root: str, top: int = 20) -> DataFram
 
 def document_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per run: record count, approximate p50/p90/p99 and exact maximum of document sizes."""
-    sizes = _records(spark, root).select("run_id", F.length("data").cast("long").alias("size"))
+    sizes = _records(spark, root).select("run_id", F.col("data_size").alias("size"))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], 10000)
     return sizes.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("records"), q.alias("_q"), F.max("size").alias("max_size")

@@ -103,3 +103,31 @@ def test_history_append_retry_replaces(spark, data_dir, tmp_path):
     assert sorted(spark.read.parquet(f"{out}/history").collect()) == first
     want = person.person_change_classify(spark, root, run).filter("change != 'unchanged'").count()
     assert len(first) == want
+
+
+def test_no_sensitive_field_is_written(spark, data_dir, tmp_path):
+    import os
+
+    root = sf_root(data_dir, "odd")
+    out = str(tmp_path / "refresh")
+    paths = person.refresh_person_layers(spark, root, out)
+    person.person_change_history(spark, root).count()  # also materialises its checkpoint
+    keys = ['"ssn"', '"socialSecurityNumber"', '"sexualOrientation"', '"finAid"', '"finAidReceived"']
+    folders = [os.path.join(out, d) for d in os.listdir(out)]
+    ckpt = spark.sparkContext.getCheckpointDir()
+    assert set(paths) <= {"history", "current", "curated", "quarantine", "load_summary"}
+    for folder in folders:
+        df = spark.read.parquet(folder)
+        text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        for c in text_cols:
+            for k in keys:
+                assert df.filter(F.col(c).contains(k)).count() == 0, (folder, c, k)
+    # checkpoints hold only redacted documents too
+    for dirpath, _, files in os.walk(ckpt.replace("file:", "")):
+        for name in files:
+            if name.endswith(".crc") or "rdd-" not in dirpath:
+                continue
+            with open(os.path.join(dirpath, name), "rb") as fh:
+                blob = fh.read()
+            for k in keys:
+                assert k.encode() not in blob, (dirpath, k)
