@@ -78,6 +78,9 @@ class _Layers:
         appended = hist.filter(F.col("batch_id") == batch_id)
         updates = history.latest_per_key(appended, self.keys, self.order, [self.doc, self.order[0], "fp"]) \
             .withColumnRenamed(self.order[0], "modified_date")
+        if appended.isEmpty():
+            # Nothing changed: readers keep using the previous versions.
+            return
         current = prior.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
         cur_path = _version_path(f"{self.out}/current", batch_id)
         current.write.mode("overwrite").parquet(cur_path)
@@ -92,8 +95,12 @@ class _Layers:
         curated.write.mode("overwrite").parquet(_version_path(f"{self.out}/curated", batch_id))
 
     def final(self, name: str) -> DataFrame:
+        """The newest version of `name` ('current' or 'curated'); empty before any change."""
         path = _latest_version(self.spark, f"{self.out}/{name}", 1 << 62)
-        return self.spark.read.parquet(path)
+        if path is not None:
+            return self.spark.read.parquet(path)
+        empty = self.spark.createDataFrame([], self.current_schema)
+        return empty if name == "current" else self.curate(empty)
 
 
 def run_person_layers(spark: SparkSession, root: str, out: str, max_files: int = 1):
