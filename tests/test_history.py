@@ -131,3 +131,23 @@ def test_no_sensitive_field_is_written(spark, data_dir, tmp_path):
                 blob = fh.read()
             for k in keys:
                 assert k.encode() not in blob, (dirpath, k)
+
+
+def test_rebuild_equals_curation_and_repeats(spark, data_dir):
+    root = sf_root(data_dir, "odd")
+    first = as_multiset(person.person_layers_rebuild(spark, root).collect())
+    assert first == as_multiset(person.person_curation(spark, root).collect())
+    assert as_multiset(person.person_layers_rebuild(spark, root).collect()) == first
+
+
+def test_current_upsert_and_curated_replace(spark, data_dir):
+    root = sf_root(data_dir, "odd")
+    run = person.DEFAULT_RUN
+    upsert = {r.bu_uid: r for r in person.person_current_upsert(spark, root, run).collect()}
+    full = {r.bu_uid: r for r in person.person_current_state(spark, root).collect()}
+    # one run's upsert over the earlier runs' state equals the full replay whenever no
+    # record of run R arrives after a later run's record (true of the landed data)
+    assert set(upsert) == set(full)
+    assert all(upsert[k].person_data == full[k].person_data for k in full)
+    replaced = as_multiset(person.person_curated_replace(spark, root, run).collect())
+    assert replaced == as_multiset(person.person_curation(spark, root).collect())
