@@ -46,6 +46,7 @@ FEED_LINE_TYPE = T.StructType([
 
 
 def sensitive_paths(rules=PERSON_REDACTIONS):
+    """The sensitive paths as 'parent/key' names."""
     return [f"{parent}/{key}" for parent, keys in rules for key in keys]
 
 

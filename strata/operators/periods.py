@@ -72,6 +72,7 @@ def shred(rows: DataFrame) -> DataFrame:
 
 
 def key_documents(rows: DataFrame) -> DataFrame:
+    """Key fields (text, or '' when not a string) beside the whole element as JSON."""
     e = F.col("_e")
     return rows.select(
         "response_id", "position",

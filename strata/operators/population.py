@@ -60,6 +60,7 @@ def _count_if(cond):
 
 
 def summary(flags: DataFrame) -> DataFrame:
+    """Per run: distinct totals by role from per-ID role flags."""
     c = _count_if
     return flags.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("total"),

@@ -68,6 +68,7 @@ def _accepted(spark: SparkSession, root: str, keyed: DataFrame | None = None) ->
 
 
 def stored_courses(accepted: DataFrame) -> DataFrame:
+    """History rows: accepted courses that differ from their key's previous arrival."""
     rows = accepted.withColumn("_bucket", history.time_bucket(F.col("fetched_at")))
     marked = history.mark_changes(rows, courses.COURSE_KEY, courses.ARRIVAL_ORDER, "fp", "_bucket")
     return marked.filter("stored").select(
@@ -76,6 +77,7 @@ def stored_courses(accepted: DataFrame) -> DataFrame:
 
 
 def current_courses(hist: DataFrame) -> DataFrame:
+    """Latest stored version per course key, with the time it was stored."""
     latest = history.latest_per_key(
         hist, courses.COURSE_KEY, ["dl_insert_date", "page_id", "group_pos", "course_pos"],
         ["course_data", "dl_insert_date", "fp"])
@@ -113,6 +115,7 @@ def _course_policies(spark: SparkSession, root: str):
 
 
 def curate_courses(current: DataFrame, policies) -> DataFrame:
+    """Per-consumer copies of current courses: full plus one per course policy, empty ones dropped."""
     out = curation.curate(current, "course_data", policies, "course", courses.COURSE_KEY)
     return out.select("service", *courses.COURSE_KEY, "course_data", "modified_date")
 
@@ -125,6 +128,7 @@ def course_curation(spark: SparkSession, root: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, root: str, hist: DataFrame | None = None,
                  keyed: DataFrame | None = None, active: DataFrame | None = None) -> DataFrame:
+    """Per run: received, rejected, stored, unchanged courses and failed active terms, with a status."""
     pages = read_table(spark, root, "course_pages")
     active = active if active is not None else _active_strms(spark, root)
     keyed = keyed if keyed is not None else _keyed(spark, root, active)

@@ -105,6 +105,7 @@ def _person_policies(spark: SparkSession, root: str):
 
 
 def curate_persons(current: DataFrame, policies) -> DataFrame:
+    """Per-consumer copies of current persons: full plus one per person policy, empty ones dropped."""
     out = curation.curate(current, "person_data", policies, "person", ["bu_uid"])
     return out.select("service", "bu_uid", "person_data", "modified_date")
 
@@ -314,6 +315,7 @@ def _split_at_run(spark: SparkSession, root: str, run: int):
 
 
 def classify_run(prior: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Label one run's records new, changed or unchanged against the prior current state."""
     rows = incoming.withColumn("_bucket", history.time_bucket(F.col("received_at")))
     return history.classify_against(
         rows, prior.select(F.col("bu_uid").alias("personid"), "fp"), ["personid"], feed.ARRIVAL_ORDER, "fp", "_bucket")
@@ -326,6 +328,7 @@ def person_change_classify(spark: SparkSession, root: str, run: int = DEFAULT_RU
 
 
 def appended_rows(prior: DataFrame, incoming: DataFrame, run: int) -> DataFrame:
+    """The history rows one run's load appends: its new and changed records, keyed by load."""
     return (
         classify_run(prior, incoming).filter(F.col("change").isin("new", "changed"))
         .select("request_id", "line_no", F.lit(run).cast("long").alias("load_id"),

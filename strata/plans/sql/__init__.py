@@ -50,8 +50,10 @@ def resolve(name: str) -> str:
 
 
 def names() -> list[str]:
+    """Names of the queries that have expected-result SQL."""
     return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and not f.startswith("_"))
 
 
 def all_sql() -> dict[str, str]:
+    """Self-contained SQL per query name."""
     return {n: resolve(n) for n in names()}

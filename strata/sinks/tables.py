@@ -49,6 +49,7 @@ def replace_partitions(df: DataFrame, path: str, cols) -> DataFrame:
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a written table, optionally with a fixed schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 
 def parse(col: str) -> Column:
+    """Variant of a JSON text column; null when the text is not valid JSON."""
     return F.expr(f"try_parse_json({col})")
 
 
 def get(v: Column, path: str, type_: str | None = None) -> Column:
+    """Variant value at a JSON path, or its cast to `type_` (null when the cast fails)."""
     if type_ is None:
         return F.call_function("variant_get", v, F.lit(path))
     return F.call_function("try_variant_get", v, F.lit(path), F.lit(type_))
@@ -29,6 +31,7 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when a variant is a JSON object."""
     return get(v, "$", "map<string,variant>").isNotNull()
 
 
@@ -54,6 +57,7 @@ def explode_rows(df: DataFrame, rows: Column, pos: str = "position", value: str
 
 
 def non_empty_ids(df: DataFrame, id_col: Column) -> DataFrame:
+    """Rows whose `id` (from `id_col`) is a non-empty string."""
     return df.withColumn("id", id_col).filter(F.col("id").isNotNull() & (F.col("id") != ""))
 
 

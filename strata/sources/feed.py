@@ -56,6 +56,7 @@ def parsed_lines(lines: DataFrame, requests: DataFrame, rules=PERSON_REDACTIONS)
 
 
 def load_parsed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """parsed_lines over the landed person_lines and feed_requests tables."""
     return parsed_lines(read_table(spark, root, "person_lines"), read_table(spark, root, "feed_requests"))
 
 

@@ -23,4 +23,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_schema(spark: SparkSession, root: str, name: str):
+    """Schema of a landed table."""
     return read_table(spark, root, name).schema

@@ -78,6 +78,7 @@ def _gather_fn(key, batches, state):
 
 
 def gather_stream(lookups_stream: DataFrame, roles: DataFrame) -> DataFrame:
+    """Gathered term entries of each person, emitted once its expected lookups are final."""
     flags = population.role_flags(roles).select(
         "run_id", F.col("id").alias("buid"), F.col("student").alias("expects_student"),
         F.col("faculty").alias("expects_faculty"))

@@ -130,6 +130,7 @@ def person_layers_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_course_layers(spark: SparkSession, root: str, out: str, max_files: int = 1):
+    """Run the course layer stream to completion (available data) writing under `out`."""
     session.prepare(spark)
     policies = course_plan._course_policies(spark, root)
     keys = courses.COURSE_KEY
