@@ -148,7 +148,9 @@ def person_request_payloads(spark: SparkSession, root: str, threshold: int = TER
                             size: int = IDS_BATCH_SIZE) -> DataFrame:
     """Request document of every person feed batch of every run the source gate lets through."""
     cancelled = source_gate(spark, root).select("run_id").distinct()
-    routed = person_routing(spark, root).join(cancelled, "run_id", "left_anti")
+    session.checkpoint_root(spark)
+    # Routing feeds both batch kinds; materialise it once (one narrow row per person and run).
+    routed = person_routing(spark, root).join(cancelled, "run_id", "left_anti").checkpoint(eager=True)
     terms_b = batching.pack_batches(
         routed.filter(F.col("route") == "terms").select("run_id", "buid", "weight"),
         "run_id", ["buid"], "weight", "threshold", threshold).select("run_id", "buid", "batch_no")
