@@ -10,6 +10,10 @@ import os
 
 _DIR = os.path.dirname(os.path.abspath(__file__))
 
+# Queries with columns of JSON text. Engines print JSON differently (key
+# order, spacing, number spelling), so these compare only as JSON values.
+JSON_COLUMNS = {"term_feed_rows": {"element"}, "term_key_documents": {"term_data"}}
+
 
 def _read(name: str) -> str:
     with open(os.path.join(_DIR, f"{name}.sql"), encoding="utf-8") as f:
@@ -54,6 +58,7 @@ def names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and not f.startswith("_"))
 
 
-def all_sql() -> dict[str, str]:
-    """Self-contained SQL per query name."""
-    return {n: resolve(n) for n in names()}
+def all_sql(include_json_text: bool = False) -> dict[str, str]:
+    """Self-contained SQL per query name; by default only queries whose columns
+    compare as plain values (no JSON text)."""
+    return {n: resolve(n) for n in names() if include_json_text or n not in JSON_COLUMNS}
