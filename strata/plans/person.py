@@ -337,36 +337,40 @@ def appended_rows(prior: DataFrame, incoming: DataFrame, run: int) -> DataFrame:
     )
 
 
-def load_person_run(spark: SparkSession, root: str, run: int, out: str) -> dict:
+def load_person_run(spark: SparkSession, root: str, run: int, out: str, through: str = "curated") -> dict:
     """One run's incremental load: append history, upsert current, replace changed keys' copies.
 
     Writes `out`/history (partitioned by load_id; a retried load replaces its
     own rows), and `out`/current/load_id=R and `out`/curated/load_id=R built
     from the prior state; a retry overwrites only its own load's folders and
-    never what it reads. Returns the paths.
+    never what it reads. `through` ('history', 'current' or 'curated') stops
+    after that layer. Returns the paths and the history table.
     """
     prior, incoming = _split_at_run(spark, root, run)
     hist_path = f"{out}/history"
     hist = sinks.append_history(appended_rows(prior, incoming, run), hist_path)
-    appended = hist.filter(F.col("load_id") == run)
-    updates = current_from_history(appended)
+    paths = {"history": hist_path, "history_table": hist}
+    if through == "history":
+        return paths
+    updates = current_from_history(hist.filter(F.col("load_id") == run))
     current = prior.join(updates.select("bu_uid"), "bu_uid", "left_anti").unionByName(updates)
-    cur_path = f"{out}/current/load_id={run}"
-    current.write.mode("overwrite").parquet(cur_path)
+    paths["current"] = f"{out}/current/load_id={run}"
+    current.write.mode("overwrite").parquet(paths["current"])
+    if through == "current":
+        return paths
     policies = _person_policies(spark, root)
-    before = curate_persons(prior, policies)
     changed = updates.select("bu_uid")
-    curated = before.join(changed, "bu_uid", "left_anti").unionByName(
-        curate_persons(spark.read.parquet(cur_path).join(changed, "bu_uid", "left_semi"), policies))
-    cur_copies = f"{out}/curated/load_id={run}"
-    curated.write.mode("overwrite").parquet(cur_copies)
-    return {"history": hist_path, "current": cur_path, "curated": cur_copies, "history_table": hist}
+    fresh = curate_persons(spark.read.parquet(paths["current"]).join(changed, "bu_uid", "left_semi"), policies)
+    curated = curate_persons(prior, policies).join(changed, "bu_uid", "left_anti").unionByName(fresh)
+    paths["curated"] = f"{out}/curated/load_id={run}"
+    curated.write.mode("overwrite").parquet(paths["curated"])
+    return paths
 
 
 def person_history_append(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
     """Rows one run's load appends to the history (a retry replaces, never duplicates)."""
     out = session.new_run_dir(spark, "person_load")
-    paths = load_person_run(spark, root, run, out)
+    paths = load_person_run(spark, root, run, out, through="history")
     return (
         paths["history_table"].filter(F.col("load_id") == run)
         .select("request_id", "line_no", "load_id", "bu_uid", "person_data", "dl_insert_date")
@@ -375,7 +379,7 @@ def person_history_append(spark: SparkSession, root: str, run: int = DEFAULT_RUN
 
 def person_current_upsert(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
     """Person current table after one run's load: changed/new keys upserted, none deleted."""
-    paths = load_person_run(spark, root, run, session.new_run_dir(spark, "person_load"))
+    paths = load_person_run(spark, root, run, session.new_run_dir(spark, "person_load"), through="current")
     return spark.read.parquet(paths["current"]).select("bu_uid", "person_data", "modified_date")
 
 
