@@ -51,14 +51,15 @@ def _entries(role: Column, body: Column, buid: Column) -> Column:
 
 
 def _gather_fn(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["attempt"], kind="mergesort")
+    rows = [row for pdf in batches for row in pdf.itertuples(index=False)]
+    rows.sort(key=lambda r: r.attempt)
     if state.exists:
         st = json.loads(state.get[0])
     else:
         st = {"student": None, "faculty": None}
-    first = pdf.iloc[0]
-    expects = [r for r, flag in (("student", first["expects_student"]), ("faculty", first["expects_faculty"])) if flag]
-    for row in pdf.itertuples(index=False):
+    first = rows[0]
+    expects = [r for r, flag in (("student", first.expects_student), ("faculty", first.expects_faculty)) if flag]
+    for row in rows:
         # Lookups of roles the person does not need still contribute their
         # entries when final, as in the batch gather.
         if row.role not in st or st[row.role] is not None:
@@ -82,7 +83,9 @@ def gather_stream(lookups_stream: DataFrame, roles: DataFrame) -> DataFrame:
     flags = population.role_flags(roles).select(
         "run_id", F.col("id").alias("buid"), F.col("student").alias("expects_student"),
         F.col("faculty").alias("expects_faculty"))
-    rows = lookups_stream.join(flags, ["run_id", "buid"])
+    # A landed file may be one input split; spread lookups before parsing their bodies.
+    spread = lookups_stream.repartition(session.python_partitions(lookups_stream.sparkSession), "run_id", "buid")
+    rows = spread.join(flags, ["run_id", "buid"])
     rows = rows.select("run_id", "buid", "role", "attempt", "http_status", "expects_student", "expects_faculty",
                        F.when(F.col("http_status") == 200, _entries(F.col("role"), F.col("body"), F.col("buid")))
                        .alias("entries"))
