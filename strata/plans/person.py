@@ -56,7 +56,7 @@ def person_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     lines = read_table(spark, root, "person_lines")
     requests = read_table(spark, root, "feed_requests")
-    return feed.quarantine(lines, requests, feed.parsed_lines(lines, requests))
+    return feed.quarantine(feed.all_parsed_lines(lines, requests))
 
 
 def person_redaction(spark: SparkSession, root: str) -> DataFrame:
@@ -234,9 +234,8 @@ def person_load_summary(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "person_lines")
     requests = read_table(spark, root, "feed_requests")
     session.checkpoint_root(spark)
-    parsed = feed.parsed_lines(lines, requests).drop("line", "data").checkpoint(eager=True)
-    quarantined = feed.quarantine(lines, requests, parsed)
-    return load_summary(parsed, quarantined, stored_versions(feed.records(parsed)), requests)
+    parsed = feed.all_parsed_lines(lines, requests).drop("line", "data").checkpoint(eager=True)
+    return load_summary(parsed, feed.quarantine(parsed), stored_versions(feed.records(parsed)), requests)
 
 
 def batch_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -244,10 +243,13 @@ def batch_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     lines = read_table(spark, root, "person_lines")
     requests = read_table(spark, root, "feed_requests")
-    recs = feed.records(feed.parsed_lines(lines, requests)).groupBy("batch_id").agg(
+    session.checkpoint_root(spark)
+    parsed = feed.all_parsed_lines(lines, requests).select(
+        "request_id", "line_no", "batch_id", "final", "reason", "personid").checkpoint(eager=True)
+    recs = feed.records(parsed).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("personid").alias("distinct_persons"))
     discarded = (
-        feed.counted_lines(lines, requests).filter(~F.col("final") & F.col("batch_id").isNotNull())
+        parsed.filter(~F.col("final") & F.col("batch_id").isNotNull())
         .groupBy("batch_id").agg(F.count(F.lit(1)).alias("discarded_lines"))
     )
     per_batch = requests.groupBy("batch_id").agg(
@@ -401,9 +403,9 @@ def refresh_person_layers(spark: SparkSession, root: str, out: str) -> dict:
     lines = read_table(spark, root, "person_lines")
     requests = read_table(spark, root, "feed_requests")
     staged_path = f"{out}/parsed"
-    sinks.write_table(feed.parsed_lines(lines, requests).drop("line", "data"), staged_path)
+    sinks.write_table(feed.all_parsed_lines(lines, requests).drop("line", "data"), staged_path)
     parsed = spark.read.parquet(staged_path)
-    quarantined = feed.quarantine(lines, requests, parsed)
+    quarantined = feed.quarantine(parsed)
     sinks.write_table(quarantined, f"{out}/quarantine")
     hist_path = f"{out}/history"
     hist = sinks.append_history(

@@ -47,29 +47,44 @@ def counted_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def parsed_lines(lines: DataFrame, requests: DataFrame, rules=PERSON_REDACTIONS) -> DataFrame:
-    """Final-attempt lines with the parse result columns (reason, personid, data, redacted, fp, sensitive)."""
-    final = counted_lines(lines, requests).filter(F.col("final"))
-    return final.withColumn("_p", parse_feed_lines(F.col("line"), rules)).select(
-        "request_id", "line_no", "received_at", "batch_id", "run_id", "line", "_p.*"
+def parse_counted(counted: DataFrame, only_final: bool = True, rules=PERSON_REDACTIONS) -> DataFrame:
+    """Counted lines with the parse result columns (reason, personid, data, redacted, fp, sensitive).
+
+    With `only_final` lines of earlier attempts are dropped before parsing;
+    otherwise every line is parsed once and keeps its `final` flag, so one
+    pass serves both the records and the quarantine.
+    """
+    df = counted.filter(F.col("final")) if only_final else counted
+    return df.withColumn("_p", parse_feed_lines(F.col("line"), rules)).select(
+        "request_id", "line_no", "received_at", "batch_id", "run_id", "final", "line", "_p.*"
     )
 
 
+def parsed_lines(lines: DataFrame, requests: DataFrame, rules=PERSON_REDACTIONS) -> DataFrame:
+    """Final-attempt lines with the parse result columns."""
+    return parse_counted(counted_lines(lines, requests), True, rules)
+
+
+def all_parsed_lines(lines: DataFrame, requests: DataFrame, rules=PERSON_REDACTIONS) -> DataFrame:
+    """Every distinct line, parsed once, with its `final` flag."""
+    return parse_counted(counted_lines(lines, requests), False, rules)
+
+
 def load_parsed_lines(spark: SparkSession, root: str) -> DataFrame:
     """parsed_lines over the landed person_lines and feed_requests tables."""
     return parsed_lines(read_table(spark, root, "person_lines"), read_table(spark, root, "feed_requests"))
 
 
 def records(parsed: DataFrame) -> DataFrame:
-    """Usable person records: lines whose parse gave no reason."""
-    return parsed.filter(F.col("reason").isNull()).drop("reason")
+    """Usable person records: final-attempt lines whose parse gave no reason."""
+    return parsed.filter(F.col("final") & F.col("reason").isNull()).drop("reason", "final")
 
 
-def quarantine(lines: DataFrame, requests: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every distinct line that is not a record, with its reason; superseded lines first."""
-    superseded = (
-        counted_lines(lines, requests).filter(~F.col("final"))
-        .select("request_id", "line_no", F.lit("superseded").alias("reason"))
-    )
-    bad = parsed.filter(F.col("reason").isNotNull()).select("request_id", "line_no", "reason")
-    return superseded.unionByName(bad)
+def quarantine(parsed_all: DataFrame) -> DataFrame:
+    """Every distinct line that is not a record, with the first reason that applies.
+
+    `parsed_all` holds every line (see `all_parsed_lines`); a line of an
+    earlier attempt is 'superseded' whatever its content.
+    """
+    reason = F.when(~F.col("final"), F.lit("superseded")).otherwise(F.col("reason"))
+    return parsed_all.select("request_id", "line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
