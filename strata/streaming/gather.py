@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from strata import session
 from strata.operators import population
+from strata.operators.lookups import renamed_field
 from strata.sources import envelopes as env
 from strata.sources.tables import read_table
 from strata.streaming.changes import _run_to_completion, table_stream
@@ -40,9 +41,7 @@ def _entries(role: Column, body: Column, buid: Column) -> Column:
         return F.coalesce(env.text_at(e, path), F.lit(""))
 
     def renamed(e, name):
-        entries = F.map_entries(env.get(e, "$", "map<string,variant>"))
-        hits = F.filter(entries, lambda x: (F.lower(x["key"]) == name) & (x["key"] != "CAMPUS_ID"))
-        return F.coalesce(env.get(F.element_at(hits, -1)["value"], "$", "string"), F.lit(""))
+        return F.coalesce(renamed_field(e, name), F.lit(""))
 
     student = F.transform(data, lambda e: F.concat(renamed(e, "acad_career"), F.lit("/"), renamed(e, "strm")))
     faculty = F.transform(data, lambda e: F.concat(
