@@ -57,3 +57,26 @@ def test_merge_documents(spark):
                                     "key string, doc string")
     got = {r.key: json.loads(r.doc) for r in curation.merge_documents(base, overlay, ["key"], "doc").collect()}
     assert got == {"k1": {"a": {"x": 1, "y": 2}, "b": 1}, "k2": {"a": None}, "k3": {"z": 1}, "k4": {"n": 1}}
+
+
+def test_fetched_batches_parse_like_landed_lines(spark):
+    from pyspark.sql import functions as F
+
+    from strata.sources import feed
+
+    payloads = spark.createDataFrame([(7, '{"buids":["U1","U2"]}')], "batch_id long, payload string")
+
+    def feed_call(payload):
+        # Made-up person feed answer for the test: one record per ID, then a summary line.
+        ids = json.loads(payload)["buids"]
+        lines = [json.dumps({"type": "record", "data": {"personid": i, "personBasic": {"ssn": "x"}}}) for i in ids]
+        return 200, "\n".join(lines + ['{"type":"summary"}'])
+
+    fetched = fetch.fetch_batches(payloads, "batch_id", "payload", feed_call, parallelism=1)
+    lines = fetched.select(F.col("batch_id").alias("request_id"), "line_no",
+                           F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"), "line")
+    requests = spark.createDataFrame([(7, 7, 1, 1)], "request_id long, batch_id long, run_id long, attempt int")
+    parsed = feed.all_parsed_lines(lines, requests)
+    recs = sorted((r.personid, json.loads(r.redacted)) for r in feed.records(parsed).collect())
+    assert recs == [("U1", {"personid": "U1", "personBasic": {}}), ("U2", {"personid": "U2", "personBasic": {}})]
+    assert [r.reason for r in feed.quarantine(parsed).collect()] == ["not_record"]
