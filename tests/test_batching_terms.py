@@ -105,3 +105,21 @@ def _terms(spark, anchor, null_rows=(), missing=(), anchor_descr=None, summer_ro
 def test_active_term_cases(spark, kw, chosen):
     got = periods.active_selection(_terms(spark, **kw)).collect()
     assert sorted(r.rownumber for r in got) == chosen
+
+
+def test_batches_do_not_depend_on_partition_count(spark, data_dir):
+    from conftest import as_multiset, sf_root
+    from strata.plans import population
+
+    root = sf_root(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((as_multiset(population.fixed_batches(spark, root).collect()),
+                            as_multiset(population.threshold_batches(spark, root, 40).collect()),
+                            as_multiset(population.weight_capped_batches(spark, root, 40).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
