@@ -151,3 +151,28 @@ def test_current_upsert_and_curated_replace(spark, data_dir):
     assert all(upsert[k].person_data == full[k].person_data for k in full)
     replaced = as_multiset(person.person_curated_replace(spark, root, run).collect())
     assert replaced == as_multiset(person.person_curation(spark, root).collect())
+
+
+def test_segmented_comparison_matches_sequential_on_random_arrivals(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, want = [], set()
+    for key in ("a", "b", "hot"):
+        n = 200 if key == "hot" else rng.randint(1, 30)
+        last = None
+        for t in range(n):
+            fp = rng.choice("xyz")
+            bucket = t // rng.choice((1, 3, 50))
+            rows.append((key, t, fp, bucket))
+            if fp != last:
+                want.add((key, t))
+                last = fp
+    # buckets must not decrease along the order; make them cumulative maxima per key
+    fixed, seen = [], {}
+    for key, t, fp, bucket in rows:
+        seen[key] = max(seen.get(key, bucket), bucket)
+        fixed.append((key, t, fp, seen[key]))
+    df = spark.createDataFrame(fixed, "key string, t long, fp string, _bucket long")
+    got = {(r.key, r.t) for r in history.mark_changes(df, ["key"], ["t"]).filter("stored").collect()}
+    assert got == want
