@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import numbered, staged
@@ -34,7 +34,7 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.xxhash64(text).alias("text_hash"),
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), text_hash().alias("text_hash"),
         F.log2(F.octet_length(text) + 8.0).alias("d0"), _code("source").alias("d1"), _code("lang").alias("d2"))
     rows = staged(rows, "shard-rows")
     dims = ["d0", "d1", "d2"]
@@ -56,6 +56,10 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", "size", "text_hash", "shard", F.col("slot").cast("long").alias("slot"))
 
 
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def _code(name: str) -> Column:
     """A number that orders strings as their first six bytes do."""
     return F.conv(F.rpad(F.hex(F.substring(F.coalesce(name, F.lit("")).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
@@ -116,10 +120,27 @@ def _medians(units: DataFrame, node: Column, open_nodes: dict[int, int], dims: i
     return {n: (wide.get(n, 0), low.get(n, 0) + over.get(n, 0)) for n in open_nodes}
 
 
+def with_shards(documents: DataFrame, placed: DataFrame) -> DataFrame:
+    """Join rows that have doc_id and text_hash with their places. Rows equal in both, as a mix repeats them, take one place each."""
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(1)))
+    names = {c: f"_{c}" for c in placed.columns} | {"shard": "shard", "slot": "slot"}
+    placed = placed.withColumn("_copy_of", copy).withColumnsRenamed(names)
+    rows = documents.withColumn("_copy", copy)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")) & (F.col("_copy") == F.col("_copy_of"))
+    return rows.join(placed, same)
+
+
+def sharded_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The documents with their columns, shard and slot; columns of these names are replaced."""
+    kept = documents.select(*[c for c in documents.columns if c not in ("shard", "slot")])
+    hashed = kept.withColumn("text_hash", text_hash())
+    return with_shards(hashed, shard_documents(documents, shards)).select(*kept.columns, "shard", "slot")
+
+
 def document_shards(spark: SparkSession, root: str, shards: int = SHARDS) -> DataFrame:
     """Shard and slot of every document, with its size and its text's checksum."""
     documents = read_table(spark, root, "documents")
-    placed = shard_documents(documents, shards).select(F.col("doc_id").alias("_id"), "size", "shard", "slot")
-    sums = documents.select("doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return sums.join(placed, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    sums = documents.select("doc_id", text_hash().alias("text_hash"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return with_shards(sums, shard_documents(documents, shards)).select(
+        "doc_id", F.col("_size").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
