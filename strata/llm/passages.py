@@ -82,6 +82,16 @@ def _anchors(window: int):
     return anchors
 
 
+def _packed(words: np.ndarray) -> bytes:
+    """The lower 48 bits of each hashed word: enough to tell windows apart."""
+    return words.view("<u2").reshape(-1, 4)[:, :3].tobytes()
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    parts = np.frombuffer(held, "<u2").reshape(-1, 3).astype(np.uint64)
+    return parts[:, 0] | parts[:, 1] << np.uint64(16) | parts[:, 2] << np.uint64(32)
+
+
 def _pieces(window: int):
     """Pieces of text whose anchor occurs elsewhere, from documents in ascending order of doc_id.
 
@@ -103,7 +113,7 @@ def _pieces(window: int):
                     for key, at, windows in spans:
                         held = words[first[i] + at: first[i] + at + windows + window - 1]
                         key = int(run_hashes(held, window)[0]) if key is None else key
-                        mark = hash((key, held := held.tobytes()))
+                        mark = hash((key, held := _packed(held)))
                         if mark in sent:
                             # Any shard may pass it on.
                             key, held = (key + doc_id * 0x9E3779B97F4A7C15 + at) & (1 << 64) - 1, windows.to_bytes(2, "little")
@@ -123,8 +133,8 @@ def _repeats(window: int):
         spans = [(doc_id, at, at + int.from_bytes(held, "little") + window - 1) for _, doc_id, at, held in rows if len(held) == 2]
         columns = [np.array([x[i] for x in spans], np.int64) for i in range(3)]
         if rows := [r for r in rows if len(r[3]) > 2]:
-            lengths = np.array([len(r[3]) // 8 for r in rows])
-            words = np.frombuffer(b"".join(r[3] for r in rows), np.uint64)
+            lengths = np.array([len(r[3]) // 6 for r in rows])
+            words = _unpacked(b"".join(r[3] for r in rows))
             index = FMIndex(words, lengths, window)
             part, at, earliest = index.matches(words, lengths)
             again = earliest != index.starts[part] + at
@@ -146,7 +156,7 @@ def _repeats(window: int):
                     yield search(held)
                     held, size = [], 0
                 held.append(row)
-                size, last = size + len(row[3]) // 8, row[0]
+                size, last = size + len(row[3]) // 6, row[0]
         if held:
             yield search(held)
     return repeats
@@ -160,7 +170,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     without such words, with fewer words or without an id have no row.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text").filter("doc_id is not null")
+    texts = _known(documents)
     anchored = staged(texts.mapInArrow(_anchors(window), "doc_id bigint, anchors array<bigint>"), "anchors")
     anchored = anchored.select("doc_id", F.explode("anchors").alias("anchor"))
     counts = anchored.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
@@ -196,8 +206,14 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every document without the passages that occurred before: (doc_id, n_words, n_removed, text). A null text is empty."""
     spans = repeated_spans(documents, window).withColumnRenamed("doc_id", "_id")
-    joined = documents.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_kept, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    # Both joins take the texts in the same way, so that they are shuffled once.
+    joined = _known(documents).join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+    others = documents.filter("doc_id is null").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return joined.unionByName(others).mapInArrow(_kept, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+
+
+def _known(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "text").filter("doc_id is not null")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
