@@ -24,39 +24,39 @@ BROADCAST_WINDOWS = 1_000_000
 UNITS = ("mm|cm|dm|m|km|inch|inches|ft|feet|miles?|g|mg|kg|lbs?|tons?|ml|l|lit(?:er|re)s?|s|sec|seconds?|min|minutes?|h|hours?|days?"
          "|weeks?|months?|years?|percent|dollars?|euros?|cents?|pounds?|degrees?|kmh|mph|watts?|kw|volts?")
 _S = r"\x20\x09-\x0D"
+#: Begins a slot; a character for private use, which texts don't hold.
+_SLOT = "\uE000"
 
 
 def template_words(text) -> Column:
-    """A text's words in lower case without punctuation; slots read `#type=value`, with type n, u or p.
+    """A text's words in lower case without punctuation; a slot is a mark, its type n, u or p, and its value.
 
     A word with a digit is a number, a unit's name after a number a unit, and a
     capitalised word after a small one or a comma a name. A null text has none.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?<![^{_S}])([^{_S}0-9#]*)([0-9][^{_S}]*)", " #n=$2")
-    marked = F.regexp_replace(marked, rf"(?i)(#n=[^{_S}]*[{_S}]+)({UNITS})(?![^{_S}.,;:?!)])", "$1#u=$2")
-    marked = F.regexp_replace(marked, rf"(?<=[\p{{Ll}},][{_S}])(\p{{Lu}}\p{{Ll}}+)", "#p=$1")
-    plain = F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{M}}\p{{N}}#={_S}]+", "")
-    return F.filter(F.split(plain, rf"[{_S}]+"), lambda w: w != "")
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?<![^{_S}])[^{_S}0-9]*+[0-9][^{_S}]*+", f"{_SLOT}n$0")
+    marked = F.regexp_replace(marked, rf"(?i)({_SLOT}n[^{_S}]*+[{_S}]++)({UNITS})(?![^{_S}.,;:?!)])", f"$1{_SLOT}u$2")
+    marked = F.regexp_replace(marked, rf"(?<=[\p{{Ll}},][{_S}])(?=\p{{Lu}}\p{{Ll}})", f"{_SLOT}p")
+    plain = F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{M}}\p{{N}}{_SLOT}{_S}]++", "")
+    return F.split(F.btrim(plain, F.lit(" \t\n\x0b\f\r")), rf"[{_S}]++")
 
 
-def _windows(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """One row for each window of `_words`: the columns `keep`, the window's hash and how its slots repeat.
+def _windowed(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """One row for each window of `_words`: the columns `keep`, its place from 0 and its hash, in which slots of one type are equal."""
+    hashes = F.transform("_words", lambda w: F.xxhash64(F.when(w.startswith(_SLOT), F.substring(w, 1, 2)).otherwise(w)))
+    first = F.when(F.size("_hashes") >= WINDOW, F.sequence(F.lit(1), F.size("_hashes") - WINDOW + 1))
+    windows = F.transform(first, lambda i: F.xxhash64(F.slice("_hashes", i, WINDOW)))
+    return rows.withColumn("_hashes", hashes).select(*keep, F.posexplode(windows).alias("at", "window"))
 
-    The latter is 0 unless two slots or more have one type.
-    """
-    kind = lambda w: F.when(w.startswith("#n="), 1).when(w.startswith("#u="), 2).when(w.startswith("#p="), 3)
-    hashed = rows.withColumn("_hashes", F.transform("_words", lambda w: F.coalesce(kind(w).cast("long"), F.xxhash64(w))))
 
-    def window(i):
-        own = [F.get("_hashes", i + k) for k in range(WINDOW)]
-        slots = sum((F.when(h.between(1, 3), 1).otherwise(0) for h in own[1:]), F.when(own[0].between(1, 3), 1).otherwise(0))
-        values = F.filter(F.slice("_words", i + 1, WINDOW), lambda w: w.rlike("^#[nup]="))
-        repeats = F.when(slots > 1, F.xxhash64(F.transform(values, lambda v: F.array_position(values, v)))).otherwise(F.lit(0))
-        return F.when(slots <= SLOTS, F.struct(F.xxhash64(*own).alias("window"), repeats.alias("repeats")))
+def _slots(at) -> Column:
+    """The slots among the words of the window at a place."""
+    return F.filter(F.slice("_words", at + 1, WINDOW), lambda w: w.startswith(_SLOT))
+
 
-    places = F.when(F.size("_hashes") >= WINDOW, F.sequence(F.lit(0), F.size("_hashes") - WINDOW)).otherwise(F.array().cast("array<int>"))
-    found = hashed.select(*keep, F.explode(F.transform(places, window)).alias("w")).filter("w is not null")
-    return found.select(*keep, "w.window", "w.repeats")
+def _repeats(slots) -> Column:
+    """For each slot the first one with its value: equal for windows that are filled alike."""
+    return F.transform(slots, lambda v: F.array_position(slots, v))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -67,12 +67,18 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     from common speech and is never found. Null texts match nothing.
     """
     items = benchmark.select("item_id", template_words(F.col("text")).alias("_words"))
-    known = _windows(items, ["item_id"]).groupBy("window", "repeats").agg(F.collect_set("item_id").alias("_items"))
-    known = staged(known, "benchmark-windows")
+    known = _windowed(items, ["item_id", "_words"]).withColumn("slots", _slots(F.col("at"))).filter(F.size("slots") <= SLOTS)
+    known = known.select("item_id", "window", F.when(F.size("slots") > 1, _repeats(F.col("slots"))).alias("repeats"))
+    known = staged(known.groupBy("window", "repeats").agg(F.collect_set("item_id").alias("_items")), "benchmark-windows")
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     words = documents.select("doc_id", template_words(F.col("text")).alias("_words"))
-    found = _windows(words, ["doc_id"]).join(known, ["window", "repeats"]).groupBy("doc_id", "_items").agg(F.count("*").alias("n"))
+    found = staged(_windowed(words, ["doc_id"]).join(known, "window"), "window-matches")
+    # Only windows with two slots or more can be filled inconsistently; their documents are read again.
+    asked = found.filter("repeats is not null").withColumnRenamed("doc_id", "_id")
+    checked = words.join(asked, F.col("doc_id") == F.col("_id")).filter(_repeats(_slots(F.col("at"))) == F.col("repeats"))
+    found = found.filter("repeats is null").select("doc_id", "at", "_items").unionByName(checked.select("doc_id", "at", "_items"))
+    found = found.groupBy("doc_id", "_items").agg(F.count_distinct("at").alias("n"))
     return found.groupBy("doc_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("_items")))).alias("items"), F.sum("n").alias("windows"))
 

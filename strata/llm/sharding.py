@@ -120,27 +120,27 @@ def _medians(units: DataFrame, node: Column, open_nodes: dict[int, int], dims: i
     return {n: (wide.get(n, 0), low.get(n, 0) + over.get(n, 0)) for n in open_nodes}
 
 
-def with_shards(documents: DataFrame, placed: DataFrame) -> DataFrame:
-    """Join rows that have doc_id and text_hash with their places. Rows equal in both, as a mix repeats them, take one place each."""
-    copy = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(1)))
-    names = {c: f"_{c}" for c in placed.columns} | {"shard": "shard", "slot": "slot"}
-    placed = placed.withColumn("_copy_of", copy).withColumnsRenamed(names)
-    rows = documents.withColumn("_copy", copy)
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")) & (F.col("_copy") == F.col("_copy_of"))
-    return rows.join(placed, same)
+def with_shards(rows: DataFrame, placed: DataFrame) -> DataFrame:
+    """Rows that have doc_id and text_hash, with shard and slot. Rows equal in both, as a mix repeats them, take one place each."""
+    key = F.xxhash64("doc_id", "text_hash")
+    places = placed.groupBy(key.alias("_place")).agg(F.collect_list(F.struct("shard", "slot")).alias("_places"))
+    joined = rows.withColumn("_key", key).join(places, F.col("_key") == F.col("_place"))
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    joined = joined.withColumn("_at", F.get("_places", copy - 1))
+    return joined.select(*rows.columns, F.col("_at.shard").alias("shard"), F.col("_at.slot").alias("slot"))
 
 
 def sharded_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The documents with their columns, shard and slot; columns of these names are replaced."""
-    kept = documents.select(*[c for c in documents.columns if c not in ("shard", "slot")])
-    hashed = kept.withColumn("text_hash", text_hash())
-    return with_shards(hashed, shard_documents(documents, shards)).select(*kept.columns, "shard", "slot")
+    kept = documents.select(*[c for c in documents.columns if c not in ("shard", "slot", "text_hash")])
+    return with_shards(kept.withColumn("text_hash", text_hash()), shard_documents(documents, shards)).drop("text_hash")
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = SHARDS) -> DataFrame:
     """Shard and slot of every document, with its size and its text's checksum."""
     documents = read_table(spark, root, "documents")
-    sums = documents.select("doc_id", text_hash().alias("text_hash"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    text = F.coalesce("text", F.lit(""))
+    sums = documents.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), text_hash().alias("text_hash"), F.crc32(text).alias("text_crc32"))
     return with_shards(sums, shard_documents(documents, shards)).select(
-        "doc_id", F.col("_size").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
