@@ -3,8 +3,8 @@
 A policy names a consumer (service) and the slash paths it may see. Every
 current document fans out to a 'full' copy plus one projected copy per
 policy; copies with nothing but identity in them are dropped. Policies are
-configuration of a handful of rows, so they travel to the executors inside
-the UDF closure (their count is checked) and the documents never shuffle to
+configuration, one row a consumer, so they travel to the executors inside
+the UDF closure and the documents never shuffle to
 meet them: there is no join and no cross product.
 """
 
@@ -16,18 +16,13 @@ from pyspark.sql import functions as F
 from strata import session
 from strata.functions import udfs
 
-# Upper bound on policies shipped to executors with each task.
-MAX_POLICIES = 10_000
-
 
 def load_policies(policies: DataFrame, entity: str) -> list[tuple[str, list[str]]]:
-    """(service, paths) of one entity's policies, in service order; size-checked."""
+    """(service, paths) of one entity's policies, in service order."""
     rows = (
         policies.filter(F.col("entity") == entity)
-        .select("service", "paths").orderBy("service").limit(MAX_POLICIES + 1).collect()
+        .select("service", "paths").orderBy("service").collect()
     )
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"more than {MAX_POLICIES} {entity} policies")
     return [(r["service"], list(r["paths"] or [])) for r in rows]
 
 

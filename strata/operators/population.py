@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from strata.sources import envelopes
 
-# Upper bound on configured ID sources fanned out to every run.
-MAX_SOURCES = 1_000
-
 
 def responses_of_kind(responses: DataFrame, sources: DataFrame, kind: str) -> DataFrame:
     """Successful responses of sources of one kind."""
@@ -101,16 +98,12 @@ def approx_summary(tagged: DataFrame, lg_nominal_entries: int = 16) -> DataFrame
 def gate(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """(run_id, source, reason) for every enabled source that failed or gave no ID in a run.
 
-    The enabled sources (a small configuration table, size-checked) are fanned
-    out to every run as a literal array, so no cross join is needed.
+    Each run's list of sources that answered is compared with the enabled
+    ones, which are gathered once into one row and joined to every run.
     """
-    enabled = [r["source"] for r in sources.filter(F.col("enabled")).select("source")
-               .orderBy("source").limit(MAX_SOURCES + 1).collect()]
-    if len(enabled) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} enabled ID sources")
-    runs = responses.select("run_id").distinct()
-    expected = runs.select("run_id", F.explode(F.array(*[F.lit(s) for s in enabled]) if enabled
-                                               else F.array().cast("array<string>")).alias("source"))
+    enabled = sources.filter(F.col("enabled")).agg(F.collect_set("source").alias("sources")).withColumn("_one", F.lit(1))
+    runs = responses.select("run_id").distinct().withColumn("_one", F.lit(1))
+    expected = runs.join(F.broadcast(enabled), "_one").select("run_id", F.explode("sources").alias("source"))
     status = responses.groupBy("run_id", "source").agg(
         F.bool_or(F.col("http_status") != 200).alias("bad"))
     got = extracted_ids(responses, sources).groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("ids"))

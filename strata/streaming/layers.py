@@ -13,6 +13,9 @@ which rebuilds exactly the same outputs.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +72,12 @@ class _Layers:
 
     def load(self, incoming: DataFrame, batch_id: int) -> None:
         prior = self.previous("current", batch_id, self.current_schema)
-        rows = incoming.withColumn("_bucket", history.time_bucket(F.col(self.order[0])))
+        # A row older than the key's stored version is a late copy.
+        stored_at = prior.select(*self.keys, F.col("modified_date").alias("_stored_at"))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
+        rows = incoming.join(stored_at.withColumnsRenamed({k: f"_{k}" for k in self.keys}), reduce(and_, same), "left")
+        rows = rows.filter(F.col("_stored_at").isNull() | (F.col(self.order[0]) >= F.col("_stored_at"))).select(*incoming.columns)
+        rows = rows.withColumn("_bucket", history.time_bucket(F.col(self.order[0])))
         classified = history.classify_against(rows, prior.select(*self.keys, "fp"), self.keys, self.order,
                                               "fp", "_bucket")
         stored = classified.filter(F.col("change").isin("new", "changed")).select(*self.history_cols) \
@@ -103,7 +111,7 @@ class _Layers:
         return empty if name == "current" else self.curate(empty)
 
 
-def run_person_layers(spark: SparkSession, root: str, out: str, max_files: int = 1):
+def run_person_layers(spark: SparkSession, root: str, out: str, max_files: int | None = None):
     """Run the person layer stream to completion (available data) writing under `out`."""
     session.prepare(spark)
     policies = person_plan._person_policies(spark, root)
@@ -129,7 +137,7 @@ def person_layers_stream(spark: SparkSession, root: str) -> DataFrame:
     return layers.final("current").select("bu_uid", "person_data", "modified_date")
 
 
-def run_course_layers(spark: SparkSession, root: str, out: str, max_files: int = 1):
+def run_course_layers(spark: SparkSession, root: str, out: str, max_files: int | None = None):
     """Run the course layer stream to completion (available data) writing under `out`."""
     session.prepare(spark)
     policies = course_plan._course_policies(spark, root)

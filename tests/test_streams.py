@@ -66,10 +66,12 @@ def test_person_layers_resume_after_stop(spark, data_dir, tmp_path):
     chunks = _land_in_parts(src, land, 3)
     out = str(tmp_path / "layers")
     # first run sees two files, then stops; the third file lands and the job resumes
-    chunks[0].to_parquet(f"{land}/person_lines.parquet")
-    chunks[1].to_parquet(f"{land}/person_lines-0001.parquet")
+    (tmp_path / "landing" / "person_lines.parquet").mkdir()
+    chunks[0].to_parquet(f"{land}/person_lines.parquet/part-0000.parquet")
+    chunks[1].to_parquet(f"{land}/person_lines.parquet/part-0001.parquet")
     layers.run_person_layers(spark, land, out)
-    chunks[2].to_parquet(f"{land}/person_lines-0002.parquet")
+    # with it land copies of older lines, which must change nothing
+    pd.concat([chunks[0].iloc[::3], chunks[2]]).to_parquet(f"{land}/person_lines.parquet/part-0002.parquet")
     resumed = layers.run_person_layers(spark, land, out)
     assert as_multiset(resumed.final("current").select("bu_uid", "person_data", "modified_date").collect()) == \
         as_multiset(person.person_refresh(spark, src).collect())
@@ -77,3 +79,24 @@ def test_person_layers_resume_after_stop(spark, data_dir, tmp_path):
     assert as_multiset(history) == as_multiset(person.person_change_history(spark, src).collect())
     curated = resumed.final("curated").collect()
     assert as_multiset(curated) == as_multiset(person.person_curation(spark, src).collect())
+
+
+def test_streams_read_a_folder_of_parts_and_ignore_late_copies(spark, data_dir, tmp_path):
+    from strata.plans import person
+    from strata.sources.tables import read_table
+
+    src, land = sf_root(data_dir, "odd"), str(tmp_path)
+    chunks = _land_in_parts(src, land, 3)
+    folder = tmp_path / "person_lines.parquet"
+    folder.mkdir()
+    for i, chunk in enumerate(reversed(chunks)):
+        chunk.to_parquet(folder / f"part-{i}.parquet")
+    want = as_multiset(person.person_change_history(spark, src).collect())
+    assert as_multiset(changes.streaming_person_changes(spark, land).collect()) == want
+    out = str(tmp_path / "out")
+    for late in (None, chunks[0]):
+        if late is not None:
+            late.to_parquet(folder / "part-late.parquet")
+        stream = changes.person_changes_stream(spark, changes.table_stream(spark, land, "person_lines"), read_table(spark, land, "feed_requests"))
+        changes._run_to_completion(stream, f"{out}/history", f"{out}/_checkpoint")
+        assert as_multiset(spark.read.parquet(f"{out}/history").drop("fp").collect()) == want
