@@ -75,8 +75,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words = documents.select("doc_id", template_words(F.col("text")).alias("_words"))
     found = staged(_windowed(words, ["doc_id"]).join(known, "window"), "window-matches")
     # Only windows with two slots or more can be filled inconsistently; their documents are read again.
-    asked = found.filter("repeats is not null").withColumnRenamed("doc_id", "_id")
-    checked = words.join(asked, F.col("doc_id") == F.col("_id")).filter(_repeats(_slots(F.col("at"))) == F.col("repeats"))
+    asked = staged(found.filter("repeats is not null").withColumnRenamed("doc_id", "_id"), "window-slots")
+    checked = documents.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("_id"))
+    checked = checked.withColumn("_words", template_words(F.col("text"))).filter(_repeats(_slots(F.col("at"))) == F.col("repeats"))
     found = found.filter("repeats is null").select("doc_id", "at", "_items").unionByName(checked.select("doc_id", "at", "_items"))
     found = found.groupBy("doc_id", "_items").agg(F.count_distinct("at").alias("n"))
     return found.groupBy("doc_id").agg(
