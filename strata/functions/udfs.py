@@ -65,11 +65,15 @@ def _parse_feed_line(line, rules):
     pid = data.get(PERSON_KEY)
     if not isinstance(pid, str) or pid == "":
         return ("no_id", None, None, None, None, None)
-    present = [f"{parent}/{key}" for parent, keys in rules if parent in data
-               for key in keys if jd.holds_key(data[parent], key)]
-    redacted, changed = jd.redact(data, rules)
-    redacted_text = jd.dumps(redacted) if changed else data_text
-    return (None, pid, data_text, redacted_text, jd.fingerprint(redacted), present)
+    try:
+        present = [f"{parent}/{key}" for parent, keys in rules if parent in data
+                   for key in keys if jd.holds_key(data[parent], key)]
+        redacted, changed = jd.redact(data, rules)
+        redacted_text = jd.dumps(redacted) if changed else data_text
+        fp = jd.fingerprint(redacted)
+    except (ValueError, RecursionError):  # nested deeper than the rules can follow
+        return ("malformed", None, None, None, None, None)
+    return (None, jd.storable(pid), data_text, redacted_text, fp, present)
 
 
 def parse_feed_lines(line_col, rules=PERSON_REDACTIONS):
@@ -222,7 +226,7 @@ def leaf_path_counts(doc_col):
     @F.pandas_udf(LEAF_TYPE)
     def _udf(docs: pd.Series) -> pd.Series:
         return pd.Series([
-            [] if d is None else [{"path": p, "n": n} for p, n in jd.leaf_paths(jd.loads(d)).items()]
+            [] if d is None else [{"path": jd.storable(p), "n": n} for p, n in jd.leaf_paths(jd.loads(d)).items()]
             for d in docs
         ])
 
@@ -279,6 +283,6 @@ def present_paths(doc_col):
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def _udf(docs: pd.Series) -> pd.Series:
-        return pd.Series([[] if d is None else sorted(jd.node_paths(jd.loads(d))) for d in docs])
+        return pd.Series([[] if d is None else sorted({jd.storable(p) for p in jd.node_paths(jd.loads(d))}) for d in docs])
 
     return _udf(doc_col)
