@@ -16,6 +16,7 @@ from strata.operators import courses, curation, history
 from strata.operators.sizing import broadcast_if_small
 from strata.plans import person, terms
 from strata.sinks import tables as sinks
+from strata.sinks.layers import Layers
 from strata.sources.tables import read_table
 
 DEFAULT_RUN = 20251117
@@ -161,25 +162,68 @@ def course_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return load_summary(spark, root)
 
 
+def stored_layers(spark: SparkSession, root: str, out: str) -> Layers:
+    """The stored course tables under `out`, curated by the policies of `root`."""
+    policies = _course_policies(spark, root)
+    return Layers(spark, out, courses.COURSE_KEY, ["dl_insert_date", "page_id", "group_pos", "course_pos"], "course_data",
+                  "academic_career string, term_code int, course_id int, session_code string, "
+                  "dl_insert_date timestamp_ntz, page_id bigint, group_pos int, course_pos int",
+                  lambda current: curate_courses(current, policies))
+
+
+def layer_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted courses as the stored tables take them."""
+    return accepted.select("page_id", "group_pos", "course_pos", *courses.COURSE_KEY, "course_data",
+                           F.col("fetched_at").alias("dl_insert_date"), "run_id", "fp")
+
+
 def refresh_course_layers(spark: SparkSession, root: str, out: str) -> dict:
-    """Full course job: history (by load), current, per-service copies and load summary."""
+    """Course job over everything landed; brings the tables under `out` up to date.
+
+    On an existing target only versions newer than the stored ones are added
+    and only changed courses are written and curated again.
+    """
     session.prepare(spark)
-    hist_path = f"{out}/history"
     active = _active_strms(spark, root)
     keyed = _keyed(spark, root, active)
-    hist = sinks.append_history(
-        stored_courses(_accepted(spark, root, keyed)).withColumn("load_id", F.col("run_id")), hist_path)
-    cur_path = sinks.write_table(current_courses(hist), f"{out}/current")
-    curated_path = sinks.write_table(
-        curate_courses(spark.read.parquet(cur_path), _course_policies(spark, root)), f"{out}/curated")
-    summary_path = sinks.write_table(load_summary(spark, root, hist, keyed, active), f"{out}/load_summary")
-    return {"history": hist_path, "current": cur_path, "curated": curated_path, "load_summary": summary_path}
+    layers = stored_layers(spark, root, out)
+    layers.load(layer_rows(_accepted(spark, root, keyed)), layers.next_load())
+    summary_path = sinks.publish(load_summary(spark, root, layers.history(), keyed, active), f"{out}/load_summary")
+    return {"layers": layers, "load_summary": summary_path}
 
 
 def course_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Course job over all runs; returns the final current course table."""
-    paths = refresh_course_layers(spark, root, session.new_run_dir(spark, "course_refresh"))
-    return spark.read.parquet(paths["current"]).select(*courses.COURSE_KEY, "course_data", "modified_date")
+    done = refresh_course_layers(spark, root, session.new_run_dir(spark, "course_refresh"))
+    return done["layers"].final("current").select(*courses.COURSE_KEY, "course_data", "modified_date")
+
+
+def load_course_run(spark: SparkSession, root: str, run: int, out: str) -> tuple[Layers, DataFrame]:
+    """One run's load on top of all earlier runs; returns the tables and the history rows it added."""
+    rows = layer_rows(_accepted(spark, root))
+    layers = stored_layers(spark, root, out)
+    if layers.next_load() == 0:
+        layers.load(rows.filter(F.col("run_id") < run), 0)
+    return layers, layers.load(rows.filter(F.col("run_id") == run), run)
+
+
+def course_history_append(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
+    """Rows one run's load appends to the course history (a retry replaces, never duplicates)."""
+    _, added = load_course_run(spark, root, run, session.new_run_dir(spark, "course_load"))
+    return added.select("page_id", "group_pos", "course_pos", F.lit(run).cast("long").alias("load_id"),
+                        *courses.COURSE_KEY, "course_data", "dl_insert_date")
+
+
+def course_current_upsert(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
+    """Course current table after one run's load: changed and new courses upserted, none deleted."""
+    layers, _ = load_course_run(spark, root, run, session.new_run_dir(spark, "course_load"))
+    return layers.final("current").select(*courses.COURSE_KEY, "course_data", "modified_date")
+
+
+def course_curated_replace(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:
+    """Per-service course table after one run's load: changed courses' copies replaced."""
+    layers, _ = load_course_run(spark, root, run, session.new_run_dir(spark, "course_load"))
+    return layers.final("curated").select("service", *courses.COURSE_KEY, "course_data", "modified_date")
 
 
 # ------------------------------------------------------------- both entities

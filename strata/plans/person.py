@@ -14,6 +14,7 @@ from strata import session
 from strata.functions import udfs
 from strata.operators import curation, history
 from strata.sinks import tables as sinks
+from strata.sinks.layers import Layers
 from strata.sources import feed
 from strata.sources.tables import read_table
 
@@ -350,7 +351,8 @@ def load_person_run(spark: SparkSession, root: str, run: int, out: str, through:
     """
     prior, incoming = _split_at_run(spark, root, run)
     hist_path = f"{out}/history"
-    hist = sinks.append_history(appended_rows(prior, incoming, run), hist_path)
+    rows = appended_rows(prior, incoming, run).drop("load_id")
+    hist = sinks.append_load(rows, hist_path, run).withColumn("load_id", F.lit(run).cast("long"))
     paths = {"history": hist_path, "history_table": hist}
     if through == "history":
         return paths
@@ -393,36 +395,45 @@ def person_curated_replace(spark: SparkSession, root: str, run: int = DEFAULT_RU
 
 # ---------------------------------------------------------------- full jobs
 
+def stored_layers(spark: SparkSession, root: str, out: str) -> Layers:
+    """The stored person tables under `out`, curated by the policies of `root`."""
+    policies = _person_policies(spark, root)
+    return Layers(spark, out, ["bu_uid"], HISTORY_ORDER, "person_data",
+                  "bu_uid string, dl_insert_date timestamp_ntz, request_id bigint, line_no int",
+                  lambda current: curate_persons(current, policies))
+
+
+def layer_rows(records: DataFrame) -> DataFrame:
+    """Person records as the stored tables take them."""
+    return records.select("request_id", "line_no", F.col("personid").alias("bu_uid"),
+                          F.col("redacted").alias("person_data"), F.col("received_at").alias("dl_insert_date"),
+                          "run_id", "fp")
+
+
 def refresh_person_layers(spark: SparkSession, root: str, out: str) -> dict:
-    """Full person job over all runs; writes quarantine, history, current, curated and summary.
+    """Person job over everything landed; brings the tables under `out` up to date.
 
-    Parsed lines are staged once (without raw text) so that every later
-    stage reads a written table instead of re-parsing.
+    On an existing target only versions newer than the stored ones are added
+    and only changed persons are written and curated again. Parsed lines are
+    staged once (without raw text), so every later stage reads a written table.
     """
     session.prepare(spark)
-    lines = read_table(spark, root, "person_lines")
     requests = read_table(spark, root, "feed_requests")
-    staged_path = f"{out}/parsed"
-    sinks.write_table(feed.all_parsed_lines(lines, requests).drop("line", "data"), staged_path)
-    parsed = spark.read.parquet(staged_path)
-    quarantined = feed.quarantine(parsed)
-    sinks.write_table(quarantined, f"{out}/quarantine")
-    hist_path = f"{out}/history"
-    hist = sinks.append_history(
-        stored_versions(feed.records(parsed)).withColumn("load_id", F.col("run_id")), hist_path)
-    cur_path = sinks.write_table(current_from_history(hist), f"{out}/current")
-    current = spark.read.parquet(cur_path)
-    curated_path = sinks.write_table(curate_persons(current, _person_policies(spark, root)), f"{out}/curated")
-    summary_path = sinks.write_table(
-        load_summary(parsed, spark.read.parquet(f"{out}/quarantine"), hist, requests), f"{out}/load_summary")
-    return {"history": hist_path, "current": cur_path, "curated": curated_path,
-            "quarantine": f"{out}/quarantine", "load_summary": summary_path}
+    parsed_path = sinks.publish(
+        feed.all_parsed_lines(read_table(spark, root, "person_lines"), requests).drop("line", "data"), f"{out}/parsed")
+    parsed = spark.read.parquet(parsed_path)
+    quarantine_path = sinks.publish(feed.quarantine(parsed), f"{out}/quarantine")
+    layers = stored_layers(spark, root, out)
+    layers.load(layer_rows(feed.records(parsed)), layers.next_load())
+    summary_path = sinks.publish(
+        load_summary(parsed, spark.read.parquet(quarantine_path), layers.history(), requests), f"{out}/load_summary")
+    return {"layers": layers, "quarantine": quarantine_path, "load_summary": summary_path}
 
 
 def person_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Person job over all runs; returns the final current table."""
-    paths = refresh_person_layers(spark, root, session.new_run_dir(spark, "person_refresh"))
-    return spark.read.parquet(paths["current"]).select("bu_uid", "person_data", "modified_date")
+    done = refresh_person_layers(spark, root, session.new_run_dir(spark, "person_refresh"))
+    return done["layers"].final("current").select("bu_uid", "person_data", "modified_date")
 
 
 def person_layers_rebuild(spark: SparkSession, root: str) -> DataFrame:

@@ -82,23 +82,25 @@ def active_term_selection(spark: SparkSession, root: str) -> DataFrame:
 def refresh_terms(spark: SparkSession, root: str, out: str) -> dict:
     """Nightly term job writing raw snapshot, current table, quarantine and active terms.
 
-    When no usable response exists nothing is written. The active-terms table
-    at `out`/curated is partitioned by career and only careers with an anchor
-    are replaced.
+    When no usable response exists nothing is written. Every table gets a new
+    version; in the active-terms table (`out`/curated) only careers with an
+    anchor are replaced and the others keep their rows.
     """
     feed = _feed(spark, root)
     if not periods.latest_usable(feed).take(1):
         return {}
     rows = _snapshot_rows(feed)
-    sinks.write_table(periods.key_documents(rows), f"{out}/raw")
+    paths = {"raw": sinks.publish(periods.key_documents(rows), f"{out}/raw")}
     shredded = periods.shred(rows)
-    sinks.write_table(periods.violations(shredded), f"{out}/quarantine")
-    sinks.write_table(periods.loaded(shredded), f"{out}/current")
-    current = spark.read.parquet(f"{out}/current")
-    selection = periods.active_selection(current).drop("response_id")
-    curated = sinks.replace_partitions(selection, f"{out}/curated", ["service", "acad_career"])
-    return {"raw": f"{out}/raw", "quarantine": f"{out}/quarantine", "current": f"{out}/current",
-            "curated": f"{out}/curated", "curated_table": curated}
+    paths["quarantine"] = sinks.publish(periods.violations(shredded), f"{out}/quarantine")
+    paths["current"] = sinks.publish(periods.loaded(shredded), f"{out}/current")
+    active = periods.active_selection(spark.read.parquet(paths["current"])).drop("response_id")
+    previous = sinks.newest_version(spark, f"{out}/curated")
+    if previous is not None:
+        kept = spark.read.parquet(sinks.version_path(f"{out}/curated", previous))
+        active = active.unionByName(kept.join(active.select("acad_career").distinct(), "acad_career", "left_anti"))
+    paths["curated"] = sinks.publish(active, f"{out}/curated")
+    return paths
 
 
 def term_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +110,7 @@ def term_refresh(spark: SparkSession, root: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], _active_schema(spark, root)).select(*cols)
     anchored = periods.anchors(spark.read.parquet(paths["current"])).select("acad_career")
-    return paths["curated_table"].join(anchored, "acad_career", "left_semi").select(*cols)
+    return spark.read.parquet(paths["curated"]).join(anchored, "acad_career", "left_semi").select(*cols)
 
 
 def _active_schema(spark: SparkSession, root: str):
@@ -129,5 +131,4 @@ def active_terms_scope_replace(spark: SparkSession, root: str) -> DataFrame:
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
     final = selection.join(last, ["acad_career", "response_id"], "left_semi").drop("response_id")
     path = session.new_run_dir(spark, "active_terms")
-    table = sinks.replace_partitions(final, path, ["service", "acad_career"])
-    return table.select("service", *periods.TERM_COLUMNS)
+    return spark.read.parquet(sinks.write_table(final, path)).select("service", *periods.TERM_COLUMNS)

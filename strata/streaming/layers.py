@@ -1,130 +1,31 @@
 """Streaming layer maintenance: history, current and per-service tables per micro-batch.
 
-Each micro-batch (foreachBatch) is an idempotent load keyed by its batch id:
-- stored versions are classified against the current table of the previous
-  batch and appended to the history partitioned by batch id, with dynamic
-  partition overwrite, so a replayed batch replaces its own rows;
-- the current table and the per-service table are written as a new version
-  folder per batch, built from the previous version plus the batch's changed
-  keys; the version being read is never the one being written.
-Restarting from the checkpoint replays at most the last unfinished batch,
-which rebuilds exactly the same outputs.
+Each micro-batch (foreachBatch) is one load of the stored layers, numbered by
+its batch id. Restarting from the checkpoint replays at most the last
+unfinished batch, which rebuilds exactly the same outputs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import session
-from strata.operators import courses, history
+from strata.operators import courses
 from strata.plans import courses as course_plan
 from strata.plans import person as person_plan
 from strata.plans import terms
-from strata.sinks import tables as sinks
 from strata.sources.tables import read_table
 from strata.streaming.changes import course_stream_accepted, person_stream_records, table_stream
 
 
-def _version_path(base: str, batch_id: int) -> str:
-    return f"{base}/v={batch_id:012d}"
-
-
-def _latest_version(spark: SparkSession, base: str, before: int):
-    """Path of the newest complete version below `before`, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    best = None
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and int(name[2:]) < before:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                if best is None or name > best:
-                    best = name
-    return f"{base}/{best}" if best else None
-
-
-class _Layers:
-    """One entity's tables under a root folder, maintained batch by batch."""
-
-    def __init__(self, spark, out, keys, order, doc, current_schema, curate, history_cols):
-        self.spark = spark
-        self.out = out
-        self.keys = keys
-        self.order = order
-        self.doc = doc
-        self.current_schema = current_schema
-        self.curate = curate
-        self.history_cols = history_cols
-
-    def previous(self, name: str, batch_id: int, schema):
-        path = _latest_version(self.spark, f"{self.out}/{name}", batch_id)
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def load(self, incoming: DataFrame, batch_id: int) -> None:
-        prior = self.previous("current", batch_id, self.current_schema)
-        # A row older than the key's stored version is a late copy.
-        stored_at = prior.select(*self.keys, F.col("modified_date").alias("_stored_at"))
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
-        rows = incoming.join(stored_at.withColumnsRenamed({k: f"_{k}" for k in self.keys}), reduce(and_, same), "left")
-        rows = rows.filter(F.col("_stored_at").isNull() | (F.col(self.order[0]) >= F.col("_stored_at"))).select(*incoming.columns)
-        rows = rows.withColumn("_bucket", history.time_bucket(F.col(self.order[0])))
-        classified = history.classify_against(rows, prior.select(*self.keys, "fp"), self.keys, self.order,
-                                              "fp", "_bucket")
-        stored = classified.filter(F.col("change").isin("new", "changed")).select(*self.history_cols) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        hist = sinks.append_history(stored, f"{self.out}/history", "batch_id")
-        appended = hist.filter(F.col("batch_id") == batch_id)
-        updates = history.latest_per_key(appended, self.keys, self.order, [self.doc, self.order[0], "fp"]) \
-            .withColumnRenamed(self.order[0], "modified_date")
-        if appended.isEmpty():
-            # Nothing changed: readers keep using the previous versions.
-            return
-        current = prior.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        cur_path = _version_path(f"{self.out}/current", batch_id)
-        current.write.mode("overwrite").parquet(cur_path)
-        prev_path = _latest_version(self.spark, f"{self.out}/curated", batch_id)
-        prev_curated = self.spark.read.parquet(prev_path) if prev_path else None
-        changed = updates.select(*self.keys)
-        fresh = self.curate(self.spark.read.parquet(cur_path).join(changed, self.keys, "left_semi"))
-        if prev_curated is not None:
-            kept = prev_curated.join(changed, self.keys, "left_anti")
-            fresh = kept.unionByName(fresh).select(*fresh.columns)
-        curated = fresh
-        curated.write.mode("overwrite").parquet(_version_path(f"{self.out}/curated", batch_id))
-
-    def final(self, name: str) -> DataFrame:
-        """The newest version of `name` ('current' or 'curated'); empty before any change."""
-        path = _latest_version(self.spark, f"{self.out}/{name}", 1 << 62)
-        if path is not None:
-            return self.spark.read.parquet(path)
-        empty = self.spark.createDataFrame([], self.current_schema)
-        return empty if name == "current" else self.curate(empty)
-
-
 def run_person_layers(spark: SparkSession, root: str, out: str, max_files: int | None = None):
     """Run the person layer stream to completion (available data) writing under `out`."""
     session.prepare(spark)
-    policies = person_plan._person_policies(spark, root)
-    current_schema = "bu_uid string, person_data string, modified_date timestamp_ntz, fp string"
-    layers = _Layers(
-        spark, out, ["bu_uid"], ["dl_insert_date", "request_id", "line_no"], "person_data", current_schema,
-        lambda cur: person_plan.curate_persons(cur, policies),
-        ["request_id", "line_no", "bu_uid", "person_data", "dl_insert_date", "run_id", "fp"])
+    layers = person_plan.stored_layers(spark, root, out)
     recs = person_stream_records(spark, table_stream(spark, root, "person_lines", max_files),
                                  read_table(spark, root, "feed_requests"))
-    incoming = recs.select("request_id", "line_no", F.col("personid").alias("bu_uid"),
-                           F.col("redacted").alias("person_data"), F.col("received_at").alias("dl_insert_date"),
-                           "run_id", "fp")
+    incoming = person_plan.layer_rows(recs)
     q = (incoming.writeStream.foreachBatch(lambda df, bid: layers.load(df, bid))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -140,14 +41,7 @@ def person_layers_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_course_layers(spark: SparkSession, root: str, out: str, max_files: int | None = None):
     """Run the course layer stream to completion (available data) writing under `out`."""
     session.prepare(spark)
-    policies = course_plan._course_policies(spark, root)
-    keys = courses.COURSE_KEY
-    current_schema = ("academic_career string, term_code int, course_id int, session_code string, "
-                      "course_data string, modified_date timestamp_ntz, fp string")
-    layers = _Layers(
-        spark, out, keys, ["dl_insert_date", "page_id", "group_pos", "course_pos"], "course_data", current_schema,
-        lambda cur: course_plan.curate_courses(cur, policies),
-        ["page_id", "group_pos", "course_pos", *keys, "course_data", "dl_insert_date", "run_id", "fp"])
+    layers = course_plan.stored_layers(spark, root, out)
     active = terms.active_term_selection(spark, root).select("strm")
     incoming = course_stream_accepted(table_stream(spark, root, "course_pages", max_files), active)
     q = (incoming.writeStream.foreachBatch(lambda df, bid: layers.load(df, bid))

@@ -115,7 +115,7 @@ def test_no_sensitive_field_is_written(spark, data_dir, tmp_path):
     keys = ['"ssn"', '"socialSecurityNumber"', '"sexualOrientation"', '"finAid"', '"finAidReceived"']
     folders = [os.path.join(out, d) for d in os.listdir(out)]
     ckpt = spark.sparkContext.getCheckpointDir()
-    assert set(paths) <= {"history", "current", "curated", "quarantine", "load_summary"}
+    assert set(paths) == {"layers", "quarantine", "load_summary"}
     for folder in folders:
         df = spark.read.parquet(folder)
         text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]

@@ -75,7 +75,7 @@ def test_person_layers_resume_after_stop(spark, data_dir, tmp_path):
     resumed = layers.run_person_layers(spark, land, out)
     assert as_multiset(resumed.final("current").select("bu_uid", "person_data", "modified_date").collect()) == \
         as_multiset(person.person_refresh(spark, src).collect())
-    history = spark.read.parquet(f"{out}/history").drop("batch_id", "fp").collect()
+    history = spark.read.parquet(f"{out}/history").drop("load_id", "fp").collect()
     assert as_multiset(history) == as_multiset(person.person_change_history(spark, src).collect())
     curated = resumed.final("curated").collect()
     assert as_multiset(curated) == as_multiset(person.person_curation(spark, src).collect())
