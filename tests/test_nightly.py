@@ -62,7 +62,7 @@ def test_repeated_course_load(spark, data_dir, tmp_path):
 
 def _term(career, strm, row, current):
     """A made-up term element with every required field."""
-    return {"ACAD_CAREER": career, "STRM": strm, "DESCR": "Fall", "TERM_BEGIN_DT": "2025-09-01", "TERM_END_DT": "2025-12-20",
+    return {"ACAD_CAREER": career, "STRM": strm, "DESCR": "Fall", "TERM_BEGIN_DT": "20250901", "TERM_END_DT": "20251220",
             "CURRENT_IND": current, "BU_CUR_FUTURE_TERM": "Y", "BU_FUTURE_TERM_1": "N", "BU_PAST_TERM_1": "N",
             "OLD_TERM": "N", "ACAD_YEAR": "2026", "attr:rownumber": row}
 
