@@ -4,15 +4,16 @@ A sketch draws, several times, the few five-word runs of a text that a random
 order puts first, and keeps them in text order: two texts share a draw about
 as often as they are alike in words and in their order. Runs carry the number
 of their occurrence, so repetition counts. Documents that share a draw are
-compared with the draw's leader: their runs must overlap by at least the
-wanted similarity, and an alignment of their words must agree. Links are
-joined to classes.
+compared with the draw's leaders, and then with all others of the draw that
+aren't in their class yet: their runs must overlap by at least the wanted
+similarity, and an alignment of their words must agree. Draws of many unlike
+documents, such as those of a common passage, are first split by the rarest
+runs of each. Links are joined to classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ DRAWS = 16
 KEPT = 3
 #: Documents compared with one copy of their leader.
 _TOGETHER = 500
+#: Documents of a draw that are compared each with each; larger draws are split by rare runs.
+SMALL = 32
 _SEEDS = mixed(np.arange(1, DRAWS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
@@ -106,12 +109,16 @@ def _words(column) -> Iterator[np.ndarray]:
         yield from (hashes[a:b] for a, b in zip(first, first[1:]))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [sketch(words) for words in _words(batch.column("text"))]
-        ends = np.concatenate(([0], np.cumsum([len(x) for x in found])))
-        flat = np.concatenate([np.empty(0, np.int64), *found])
-        yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "h1", "h2")] + [int_lists(flat, ends)], ["doc_id", "h1", "h2", "draws"])
+def _listed(values, of: str):
+    """Gives each row the list of numbers that `values` finds for its text's hashed words, named `of`, in place of the text."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [values(words) for words in _words(batch.column("text"))]
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in found])))
+            flat = np.concatenate([np.empty(0, np.int64), *found])
+            names = [c for c in batch.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), int_lists(flat, ends)], [*names, of])
+    return listed
 
 
 def _compared(least: float):
@@ -125,7 +132,7 @@ def _compared(least: float):
                     leader, own = doc_id, words.copy()
                 elif led_by == leader and alike(own, words, least):
                     links.append((leader, doc_id))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+            yield _link_rows(links)
     return compare
 
 
@@ -142,6 +149,86 @@ def links_among(documents: DataFrame, pairs: DataFrame, least: float) -> DataFra
     return texts.mapInArrow(_compared(least), "a bigint, b bigint")
 
 
+class _Part:
+    """Texts of one draw, whose runs are indexed to find all that are alike to another at once."""
+
+    def __init__(self):
+        self.rows: list[tuple[int, int, np.ndarray]] = []
+        self.leaders: list[int] = []
+        self.runs = None
+
+    def _index(self) -> None:
+        own = [np.unique(runs(words)) for _, _, words in self.rows]
+        self.sizes, flat = np.array([len(x) for x in own]), np.concatenate(own)
+        order = np.argsort(flat, kind="stable")
+        self.runs, self.text = flat[order], np.repeat(np.arange(len(own)), self.sizes)[order]
+        self.classes = np.array([x[1] for x in self.rows])
+
+    def links(self, doc_id: int, of: int, words: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+        """One link from a text of class `of` to each other class here that has one like it."""
+        if not self.rows:
+            return
+        if self.runs is None:
+            self._index()
+        own = np.unique(runs(words))
+        low, high = (np.searchsorted(self.runs, own, side) for side in ("left", "right"))
+        n = high - low
+        both = np.bincount(self.text[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)], minlength=len(self.rows))
+        near = (both >= least * (len(own) + self.sizes - both) - 1e-6) & (self.classes != of)
+        linked = set()
+        for other, its, held in (self.rows[i] for i in np.flatnonzero(near)):
+            if its not in linked and alike(words, held, least):
+                linked.add(its)
+                yield doc_id, other
+
+
+def _met(least: float):
+    """Rows come by draw and part, a part's own texts first; gives links between texts that lead and the part's own."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def own_links() -> list[tuple[int, int]]:
+            leaders, part.leaders = part.leaders, []
+            return [x for i in leaders for x in part.links(*part.rows[i], least)]
+
+        at, part = None, _Part()
+        links: list[tuple[int, int]] = []
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("draw", "part", "here", "leads", "doc_id", "class")]
+            for draw, number, here, leads, doc_id, of, words in zip(*columns, _words(batch.column("text"))):
+                if (draw, number) != at:
+                    links += own_links()
+                    at, part = (draw, number), _Part()
+                if here:
+                    part.leaders += [len(part.rows)] * leads
+                    part.rows.append((doc_id, of, words.copy()))
+                else:
+                    links += part.links(doc_id, of, words, least)
+            yield _link_rows(links)
+            links = []
+        yield _link_rows(own_links())
+    return meet
+
+
+def _link_rows(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def links_across(documents: DataFrame, drawn: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all classes with near duplicates in one draw, from rows (draw, doc_id, class).
+
+    Documents outside a draw's largest class lead: each is compared with all
+    of the draw. Large draws are cut into parts, and leaders go to every part.
+    """
+    sizes = drawn.groupBy("draw", "class").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy(F.col("draw").alias("_draw")).agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.ceil(F.sum("n") / _TOGETHER).cast("int").alias("parts"))
+    rows = drawn.join(sizes, F.col("draw") == F.col("_draw")).withColumns({
+        "leads": F.col("class") != F.col("largest"), "own": F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")})
+    rows = rows.withColumn("part", F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
+    rows = rows.select("draw", "part", (F.col("part") == F.col("own")).alias("here"), "leads", F.col("doc_id").alias("_id"), "class")
+    texts = documents.select("doc_id", "text").join(rows, F.col("doc_id") == F.col("_id")).drop("_id")
+    texts = texts.repartition(session.python_partitions(documents.sparkSession), "draw", "part").sortWithinPartitions("draw", "part", ~F.col("here"))
+    return texts.mapInArrow(_met(least), "a bigint, b bigint")
+
+
 def classes(links: DataFrame) -> DataFrame:
     """Connected documents of links (a, b): (id, class), the class being its smallest id.
 
@@ -162,40 +249,60 @@ def classes(links: DataFrame) -> DataFrame:
             return found
 
 
+def _rare_runs(documents: DataFrame, ids: DataFrame, least: float) -> DataFrame:
+    """The documents `_id` by their rarest runs: (draw, doc_id).
+
+    Each has as many of its runs as two texts can't all differ in if they are
+    alike: such texts always share one of these.
+    """
+    texts = documents.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
+    held = staged(texts.mapInArrow(_listed(lambda words: np.unique(runs(words)).view(np.int64), "runs"), "doc_id bigint, runs array<bigint>"), "runs")
+    each = held.select("doc_id", F.size("runs").alias("n_runs"), F.explode("runs").alias("run"))
+    shared = each.groupBy(F.col("run").alias("_run")).agg(F.count("*").alias("n")).filter("n > 1")
+    shared = each.join(shared, F.col("run") == F.col("_run")).groupBy("doc_id", "n_runs").agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("shared"))
+    # Runs that no other text has come first.
+    wanted = F.col("n_runs") - F.ceil(F.col("n_runs") * least - 1e-6) + 1 - (F.col("n_runs") - F.size("shared"))
+    rare = F.slice("shared", F.lit(1), F.greatest(wanted, F.lit(0)).cast("int"))
+    return shared.select("doc_id", F.explode(rare).alias("_rare")).select(F.col("_rare.run").alias("draw"), "doc_id")
+
+
+def _mixed(drawn: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows (draw, doc_id) of draws whose documents aren't all in one class, with `class` and the draw's number of documents `n`."""
+    found = found.select(F.col("id").alias("_id"), "class")
+    drawn = drawn.join(found, F.col("doc_id") == F.col("_id"), "left").select("draw", "doc_id", F.coalesce("class", "doc_id").alias("class"))
+    counts = drawn.groupBy("draw").agg(F.count("*").alias("n"), F.min("class").alias("_low"), F.max("class").alias("_high")).filter("_low < _high")
+    return drawn.join(counts.select(F.col("draw").alias("_draw"), "n"), F.col("draw") == F.col("_draw")).select("draw", "doc_id", "class", "n")
+
+
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The class of every document: (doc_id, class_id), class_id being the smallest doc_id in it.
 
     Equal texts share a class, empty and null ones too. Texts of under five
     words have only equal ones. Equal texts are compared once, through their
-    smallest doc_id. In each round a draw's documents are compared with its
-    leaders, the text with most copies and the oldest; those without a link
-    go on to the next round without these leaders, as long as links are found.
+    smallest doc_id. A draw's documents are compared with its leaders first,
+    the text with most copies and the oldest, which joins large classes; then
+    all documents of a draw that are still in different classes are compared.
     """
     text = F.coalesce("text", F.lit(""))
-    spark = documents.sparkSession
     rows = documents.select("doc_id", F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"), "text")
-    drawn = rows.mapInArrow(_sketches, "doc_id bigint, h1 bigint, h2 bigint, draws array<bigint>")
+    drawn = rows.mapInArrow(_listed(sketch, "draws"), "doc_id bigint, h1 bigint, h2 bigint, draws array<bigint>")
     drawn = staged(drawn, "sketches")
     equal = drawn.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min_by("draws", "doc_id").alias("draws"))
     equal = staged(equal, "texts")
-    open_texts = equal.select(F.col("first").alias("doc_id"), "copies", F.explode("draws").alias("draw"))
-    links = []
-    while True:
-        led = open_texts.groupBy("draw").agg(F.count("*").alias("n"), F.max_by("doc_id", F.struct("copies", -F.col("doc_id"))).alias("most"), F.min("doc_id").alias("oldest"))
-        led = led.filter("n > 1").select(F.col("draw").alias("_draw"), F.explode(F.array_distinct(F.array("most", "oldest"))).alias("leader"))
-        pairs = open_texts.join(led, F.col("draw") == F.col("_draw")).filter("doc_id != leader").select("leader", "doc_id").distinct()
-        pairs = staged(pairs, "pairs")
-        found = staged(links_among(documents, pairs, least), "links")
-        if found.limit(1).count() == 0:
-            break
-        links.append(found)
-        over = found.select(F.col("a").alias("_id")).union(found.select("b")).union(pairs.select("leader")).distinct()
-        open_texts = staged(open_texts.join(over, F.col("doc_id") == F.col("_id"), "left_anti"), "open")
-    joined = equal.select("h1", "h2", "first")
-    if links:
-        found = classes(reduce(DataFrame.unionByName, links))
-        joined = joined.join(found, F.col("first") == F.col("id"), "left").select("h1", "h2", F.coalesce("class", "first").alias("first"))
-    joined = joined.select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), F.col("first").alias("class_id"))
+    texts = equal.select(F.col("first").alias("doc_id"), "copies", F.explode("draws").alias("draw"))
+    led = texts.groupBy("draw").agg(F.count("*").alias("n"), F.max_by("doc_id", F.struct("copies", -F.col("doc_id"))).alias("most"), F.min("doc_id").alias("oldest"))
+    led = led.filter("n > 1").select(F.col("draw").alias("_draw"), "most", "oldest")
+    shared = staged(texts.join(led, F.col("draw") == F.col("_draw")).select("draw", "doc_id", "most", "oldest"), "shared")
+    pairs = shared.select(F.explode(F.array_distinct(F.array("most", "oldest"))).alias("leader"), "doc_id").filter("doc_id != leader").distinct()
+    links = staged(links_among(documents, pairs, least), "links")
+    found = classes(links)
+    open_draws = staged(_mixed(shared.select("draw", "doc_id"), found), "open")
+    large = open_draws.filter(F.col("n") > SMALL).select(F.col("doc_id").alias("_id")).distinct()
+    split = _mixed(_rare_runs(documents, large, least), found)
+    across = open_draws.filter(F.col("n") <= SMALL).unionByName(split).select("draw", "doc_id", "class")
+    found = classes(links.unionByName(links_across(documents, staged(across, "across"), least)))
+    joined = equal.select("h1", "h2", "first").join(found, F.col("first") == F.col("id"), "left")
+    joined = joined.select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), F.coalesce("class", "first").alias("class_id"))
     return drawn.select("doc_id", "h1", "h2").join(joined, (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2"))).select("doc_id", "class_id")
 
 

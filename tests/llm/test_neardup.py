@@ -36,6 +36,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == set(classes.values())
 
 
+def test_pair_among_unlike_texts_with_its_long_passage(spark):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(190)]
+    rows = [(i, " ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(36)])) for i in range(60)]
+    rows.append((60, " ".join("x" if i > 190 and i % 9 == 4 else w for i, w in enumerate(rows[59][1].split()))))
+    a, b = runs(rows[59][1]), runs(rows[60][1])
+    assert len(a & b) >= 0.8 * len(a | b)
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: min(i, 59) for i, _ in rows}
+
+
 def test_no_documents(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
