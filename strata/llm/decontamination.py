@@ -5,7 +5,8 @@ placeholders, other words lose case and punctuation. Windows of template
 words are hashed and joined with the windows of the benchmark. A window whose
 placeholders were filled anew counts only if they were filled consistently:
 places that hold one value in the question hold one value in the document,
-and places that differ there differ here.
+and places that differ there differ here. Windows of mostly placeholders would
+match any table or sum, so they count only with their own values.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.llm.common import staged
 from strata.sources.tables import read_table
 
-#: Words in a window, and how many of them may be placeholders.
+#: Words in a window, and how many of them may be placeholders that are filled anew.
 WINDOW = 8
 SLOTS = 3
 #: Up to so many benchmark windows go to every executor; more are joined by a shuffle.
@@ -49,6 +50,13 @@ def _windowed(rows: DataFrame, keep: list[str]) -> DataFrame:
     return rows.withColumn("_hashes", hashes).select(*keep, F.posexplode(windows).alias("at", "window"))
 
 
+def _exact_windows(words, length: int) -> Column:
+    """The windows of `length` words as written, each as struct<at, length, window>; none for a shorter text."""
+    plain = F.transform(words, lambda w: F.xxhash64(F.when(w.startswith(_SLOT), F.substr(w, F.lit(3))).otherwise(w)))
+    first = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
+    return F.transform(first, lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"), F.xxhash64(F.slice(plain, i + 1, length)).alias("window")))
+
+
 def _slots(at) -> Column:
     """The slots among the words of the window at a place."""
     return F.filter(F.slice("_words", at + 1, WINDOW), lambda w: w.startswith(_SLOT))
@@ -59,6 +67,20 @@ def _repeats(slots) -> Column:
     return F.transform(slots, lambda v: F.array_position(slots, v))
 
 
+def _exact_matches(documents: DataFrame, exact: DataFrame) -> DataFrame:
+    """Where documents hold windows (item_id, _w) word for word: (doc_id, at, _items)."""
+    exact = exact.groupBy(F.col("_w.length").alias("length"), F.col("_w.window").alias("window")).agg(F.collect_set("item_id").alias("_items"))
+    exact = staged(exact, "exact-windows")
+    lengths = {r.length: r["count"] for r in exact.groupBy("length").count().collect()}
+    if not lengths:
+        return documents.select("doc_id", F.lit(0).alias("at"), F.array().cast(exact.schema["_items"].dataType).alias("_items")).limit(0)
+    if sum(lengths.values()) <= BROADCAST_WINDOWS:
+        exact = F.broadcast(exact)
+    words = documents.select("doc_id", template_words(F.col("text")).alias("_words"))
+    windows = words.select("doc_id", F.explode(F.concat(*[_exact_windows(F.col("_words"), n) for n in sorted(lengths)])).alias("_w"))
+    return windows.select("doc_id", "_w.*").join(exact, ["length", "window"]).select("doc_id", "at", "_items")
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold part of a benchmark text: (doc_id, items, windows).
 
@@ -67,8 +89,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     from common speech and is never found. Null texts match nothing.
     """
     items = benchmark.select("item_id", template_words(F.col("text")).alias("_words"))
-    known = _windowed(items, ["item_id", "_words"]).withColumn("slots", _slots(F.col("at"))).filter(F.size("slots") <= SLOTS)
-    known = known.select("item_id", "window", F.when(F.size("slots") > 1, _repeats(F.col("slots"))).alias("repeats"))
+    known = _windowed(items, ["item_id", "_words"]).withColumn("slots", _slots(F.col("at")))
+    exact = known.filter(F.size("slots") > SLOTS).select("item_id", F.explode(_exact_windows(F.slice("_words", F.col("at") + 1, WINDOW), WINDOW)).alias("_w"))
+    known = known.filter(F.size("slots") <= SLOTS).select("item_id", "window", F.when(F.size("slots") > 1, _repeats(F.col("slots"))).alias("repeats"))
     known = staged(known.groupBy("window", "repeats").agg(F.collect_set("item_id").alias("_items")), "benchmark-windows")
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
@@ -79,6 +102,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     checked = documents.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("_id"))
     checked = checked.withColumn("_words", template_words(F.col("text"))).filter(_repeats(_slots(F.col("at"))) == F.col("repeats"))
     found = found.filter("repeats is null").select("doc_id", "at", "_items").unionByName(checked.select("doc_id", "at", "_items"))
+    found = found.unionByName(_exact_matches(documents, exact))
     found = found.groupBy("doc_id", "_items").agg(F.count_distinct("at").alias("n"))
     return found.groupBy("doc_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("_items")))).alias("items"), F.sum("n").alias("windows"))

@@ -23,6 +23,13 @@ def test_slots_must_be_filled_consistently(spark):
     assert [r.doc_id for r in decontamination.leaks(documents, benchmark).collect()] == [1]
 
 
+def test_windows_of_many_slots_match_with_their_own_values(spark):
+    benchmark = spark.createDataFrame([(1, "2 4 8 16 32 64 128 256 what comes next")], "item_id bigint, text string")
+    rows = [(1, "Quiz: 2 4 8 16 32 64 128 256 what comes next?"), (2, "3 5 9 17 33 65 129 257 what comes next"), (3, "1 2 3 4 5 6 7 8 9 10 11 12")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [(r.doc_id, r["items"], r.windows) for r in decontamination.leaks(documents, benchmark).collect()] == [(1, [1], 4)]
+
+
 def targets(sizes, share=1.5, most=2.0, weights=(5, 2, 1)):
     """Share by weight, fix what is above, and share the rest again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
