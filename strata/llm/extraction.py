@@ -25,6 +25,8 @@ from strata.sources.tables import read_table
 
 #: Elements without text of their own for a reader.
 UNSEEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "option", "button", "textarea", "canvas", "audio", "video", "map"}
+#: Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "br"}
 #: Elements inside a line of text; all others are blocks.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "nobr", "q", "s", "samp", "small",
@@ -57,6 +59,8 @@ class Page(HTMLParser):
         del self.open[depth:]
 
     def handle_starttag(self, tag, attrs):
+        if self.unseen and (tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
         if tag in VOID:
             if tag in ("br", "hr") and self.texts:
                 self.texts[-1][1].append(" ")
@@ -92,6 +96,8 @@ class Page(HTMLParser):
                 return self._close(depth)
 
     def handle_data(self, data):
+        if self.unseen and self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if self.unseen:
             return
         block = self.open[-1][1]

@@ -65,6 +65,12 @@ def test_pages_give_their_articles(spark):
     assert [r.text for r in extraction.extract(pages, model).orderBy("page_id").collect()] == ["A&B One two three Four five", "", ""]
 
 
+def test_a_head_may_stay_open():
+    for rest in ("<body><p>One two</p></body>", "<p>One two</p>", "<span>One</span> two", "One <b>two</b>"):
+        page = extraction.Page(f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{rest}</html>")
+        assert "".join(x for _, parts in page.texts for x in parts).split() == ["One", "two"]
+
+
 def test_neighbours_against_all_products(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32) * rng.uniform(0.5, 2, (3000, 1)).astype(np.float32)
