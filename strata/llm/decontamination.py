@@ -6,7 +6,8 @@ words are hashed and joined with the windows of the benchmark. A window whose
 placeholders were filled anew counts only if they were filled consistently:
 places that hold one value in the question hold one value in the document,
 and places that differ there differ here. Windows of mostly placeholders would
-match any table or sum, so they count only with their own values.
+match any table or sum, so they count only with their own values. Questions
+shorter than a window are found word for word.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def _windowed(rows: DataFrame, keep: list[str]) -> DataFrame:
     return rows.withColumn("_hashes", hashes).select(*keep, F.posexplode(windows).alias("at", "window"))
 
 
-def _exact_windows(words, length: int) -> Column:
+def _exact_windows(words, length: int | Column) -> Column:
     """The windows of `length` words as written, each as struct<at, length, window>; none for a shorter text."""
     plain = F.transform(words, lambda w: F.xxhash64(F.when(w.startswith(_SLOT), F.substr(w, F.lit(3))).otherwise(w)))
     first = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
@@ -85,12 +86,15 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold part of a benchmark text: (doc_id, items, windows).
 
     `items` are the sorted ids of the items found, `windows` counts the
-    document's windows that match. An item of under WINDOW words can't be told
-    from common speech and is never found. Null texts match nothing.
+    document's windows that match. An item of under WINDOW words is one window
+    of its own length and is found as written, but for case and punctuation.
+    Null texts and those without words match nothing.
     """
     items = benchmark.select("item_id", template_words(F.col("text")).alias("_words"))
     known = _windowed(items, ["item_id", "_words"]).withColumn("slots", _slots(F.col("at")))
     exact = known.filter(F.size("slots") > SLOTS).select("item_id", F.explode(_exact_windows(F.slice("_words", F.col("at") + 1, WINDOW), WINDOW)).alias("_w"))
+    short = items.filter((F.size("_words") < WINDOW) & (F.col("_words")[0] != ""))
+    exact = exact.unionByName(short.select("item_id", F.explode(_exact_windows(F.col("_words"), F.size("_words"))).alias("_w")))
     known = known.filter(F.size("slots") <= SLOTS).select("item_id", "window", F.when(F.size("slots") > 1, _repeats(F.col("slots"))).alias("repeats"))
     known = staged(known.groupBy("window", "repeats").agg(F.collect_set("item_id").alias("_items")), "benchmark-windows")
     if known.count() <= BROADCAST_WINDOWS:

@@ -13,8 +13,8 @@ def test_leaks_survive_new_values_and_clean_texts_stay(spark):
     benchmark = spark.createDataFrame([(1, QUESTION), (2, None), (3, "too short")], "item_id bigint, text string")
     rows = [(1, "Intro. " + QUESTION + " and so on"), (2, QUESTION.replace("Maria", "Julia").replace("12", "30")), (3, "the farmer has some sheep"), (4, None), (5, ""), (6, "too short")]
     documents = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, window string")
-    assert {r.doc_id: r["items"] for r in decontamination.leaks(documents, benchmark).collect()} == {1: [1], 2: [1]}
-    assert {r.doc_id for r in decontamination.clean_documents(documents, benchmark).collect()} == {3, 4, 5, 6}
+    assert {r.doc_id: r["items"] for r in decontamination.leaks(documents, benchmark).collect()} == {1: [1], 2: [1], 6: [3]}
+    assert {r.doc_id for r in decontamination.clean_documents(documents, benchmark).collect()} == {3, 4, 5}
 
 
 def test_slots_must_be_filled_consistently(spark):
@@ -30,6 +30,13 @@ def test_windows_of_many_slots_match_with_their_own_values(spark):
     assert [(r.doc_id, r["items"], r.windows) for r in decontamination.leaks(documents, benchmark).collect()] == [(1, [1], 4)]
 
 
+def test_short_questions_are_found_as_written(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "Who wrote Faust?"), (3, "?!"), (4, "")], "item_id bigint, text string")
+    rows = [(1, "He asked, What is the capital of Peru? Nobody knew"), (2, "What is the capital of Chile?"), (3, "who wrote faust"), (4, "?"), (5, ""), (6, None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: (r["items"], r.windows) for r in decontamination.leaks(documents, benchmark).collect()} == {1: ([1], 1), 3: ([2], 1)}
+
+
 def targets(sizes, share=1.5, most=2.0, weights=(5, 2, 1)):
     """Share by weight, fix what is above, and share the rest again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
