@@ -28,8 +28,8 @@ TOP = 2000
 #: A phrase inside a longer one goes if the longer one has at least this share of its occurrences: four fifths.
 _INSIDE = (4, 5)
 #: Words whose suffixes one shard sorts, about.
-SHARD = 2_000_000
-_CHUNK = 1 << 23
+SHARD = 1_000_000
+_CHUNK = 1 << 21
 #: Bits, as a power of two, of the filter that tells most rare words; its size is the same for any vocabulary.
 _FILTER = 24
 _NO_LANG = "und"
@@ -200,7 +200,7 @@ def phrase_counts(documents: DataFrame, words: DataFrame, least: int = LEAST, sh
     shared = sc.broadcast((np.packbits(_filter_bits(hashed)), hot))
 
     def spread(batches):
-        bits, hot = np.unpackbits(shared.value[0]).astype(bool), shared.value[1]
+        bits, hot = np.unpackbits(shared.value[0]).view(bool), shared.value[1]
         for words, langs, own in _chunks(batches):
             runs, n = suffixes(words, bits[(words.hashes >> np.uint64(64 - _FILTER)).astype(np.int64)])
             if not len(runs):
