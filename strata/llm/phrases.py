@@ -1,11 +1,12 @@
 """Mine phrases whose words occur together far more often than apart.
 
-Words are counted first. Then every place in a text where two frequent words
-meet becomes a suffix of up to four words, and suffixes travel to shards by
-their leading words. A shard sorts pointers to its suffixes by a three-way
-quicksort, word by word: all that equal the pivot go on to the next word, and
-their number is how often that phrase occurs. Partitions too small to hold a
-frequent phrase are abandoned.
+Words are counted first, and then pairs of frequent words: text that begins
+with a rare pair is abandoned there. Every other place in a text becomes a
+suffix of up to four words, and suffixes travel to shards by their leading
+words. A shard sorts pointers to its suffixes by a three-way quicksort, word
+by word: all that equal the pivot go on to the next word, and their number is
+how often that phrase occurs. Partitions too small to hold a frequent phrase
+are abandoned.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ _INSIDE = (4, 5)
 #: Words whose suffixes one shard sorts, about.
 SHARD = 1_000_000
 _CHUNK = 1 << 21
-#: Bits, as a power of two, of the filter that tells most rare words; its size is the same for any vocabulary.
-_FILTER = 24
+#: Bits, as powers of two, of the filters that tell most rare words and pairs; a larger vocabulary only lets more rare ones pass.
+_WORD_BITS, _PAIR_BITS = 24, 26
 _NO_LANG = "und"
 #: Small letters, spaces between words, and line feeds where a phrase can't go on.
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -111,31 +112,71 @@ def _hashed(words: DataFrame) -> DataFrame:
     return words.filter(F.col("word").isNotNull()).mapInArrow(hashes, "n bigint, hash bigint")
 
 
-def _filter_bits(hashed: DataFrame) -> np.ndarray:
-    """A bit for each value of a hash's first bits that a frequent word has."""
-    slot = F.shiftrightunsigned("hash", 64 - _FILTER)
-    rows = hashed.groupBy((slot / 32).cast("int").alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(hash, {64 - _FILTER}) % 32 AS INT))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << (_FILTER - 5), np.uint32)
+def _filter(hashed: DataFrame, size: int) -> np.ndarray:
+    """A filter of 2**size bits, set where a hash of the DataFrame begins with the bit's number."""
+    slot = F.shiftrightunsigned("hash", 64 - size)
+    rows = hashed.groupBy((slot / 8).cast("int").alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1, CAST(shiftrightunsigned(hash, {64 - size}) % 8 AS INT))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << (size - 3), np.uint8)
     bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
+    return bits
 
 
-def suffixes(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of 2 to LONGEST frequent words within a piece, as places of their words (-1: none), and how often each occurs."""
-    codes = np.full(len(words.hashes) + LONGEST, -1)
-    at = np.flatnonzero(frequent)
-    _, place, codes[at] = np.unique(words.hashes[at], return_index=True, return_inverse=True)
-    piece = np.append(words.piece, np.full(LONGEST, -1))
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit in a filter."""
+    slot = hashes >> np.uint64(64 - int(len(bits)).bit_length() - 2)
+    return (bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def pairs(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two frequent words follow each other within a piece, and the pair's hash."""
+    at = np.flatnonzero(frequent[:-1] & frequent[1:] & (words.piece[:-1] == words.piece[1:]))
+    return at, mixed(words.hashes[at] * np.uint64(3) + words.hashes[at + 1])
+
+
+def frequent_pairs(documents: DataFrame, word_filter, least: int, shards: int) -> DataFrame:
+    """Hashes of the pairs of words with at least `least` occurrences. A shard counts a range of hashes."""
+    def spread(batches):
+        for words, _, _ in _chunks(batches):
+            found, n = np.unique(pairs(words, _passes(word_filter.value, words.hashes))[1], return_counts=True)
+            shard = (found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+            ends = np.flatnonzero(np.diff(shard.astype(np.int64), append=-1)) + 1
+            slices = list(zip(np.append(0, ends), ends))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(shard[ends - 1].astype(np.int64)), pa.array([found[a:b].tobytes() for a, b in slices], pa.binary()),
+                pa.array([n[a:b].astype("<i4").tobytes() for a, b in slices], pa.binary())], ["shard", "hashes", "n"])
+
+    def count(table: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64)
+        n = np.frombuffer(b"".join(table.column("n").to_pylist()), "<i4")
+        order = np.argsort(hashes)
+        first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+        total = np.add.reduceat(n[order], first, dtype=np.int64)
+        return pa.table({"hash": pa.array(hashes[order[first]][total >= least].view(np.int64))})
+
+    sent = _texts(documents).mapInArrow(spread, "shard bigint, hashes binary, n binary")
+    return sent.groupBy("shard").applyInArrow(count, "hash bigint")
+
+
+def suffixes(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of up to LONGEST words that begin at some places, as places of their words (-1: none), and how often each occurs.
+
+    A run goes on for as long as its next pair begins at one of the places, too.
+    """
+    joined = np.zeros(len(words.hashes) + LONGEST, bool)
+    joined[at] = True
+    used = np.flatnonzero(joined[:-1] | np.append(False, joined[:-2]))
+    codes = np.full(len(joined), -1)
+    _, place, codes[used] = np.unique(words.hashes[used], return_index=True, return_inverse=True)
     columns, going = [codes[at]], np.ones(len(at), bool)
     for k in range(1, LONGEST):
-        going = going & (codes[at + k] >= 0) & (piece[at + k] == piece[at])
+        going = going & joined[at + k - 1]
         columns.append(np.where(going, codes[at + k], -1))
-    runs = np.stack(columns, 1)[columns[1] >= 0]
+    runs = np.stack(columns, 1)
     # Two words, then two pairs, share a number.
     halves = [np.unique((runs[:, k] << 32) + runs[:, k + 1] + 1, return_inverse=True)[1] for k in range(0, LONGEST, 2)]
     _, own, n = np.unique((halves[0] << 32) + halves[1], return_index=True, return_counts=True)
-    return np.where(runs[own] >= 0, at[place][runs[own]], -1), n
+    return np.where(runs[own] >= 0, used[place][runs[own]], -1), n
 
 
 def _route(hashes: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,12 +238,14 @@ def phrase_counts(documents: DataFrame, words: DataFrame, least: int = LEAST, sh
     # At most as many words as shards are that frequent.
     often = hashed.filter(F.col("n") >= -(-total // shards)) if shards > 1 else hashed.limit(0)
     hot = np.sort(often.toArrow().column("hash").to_numpy().view(np.uint64))
-    shared = sc.broadcast((np.packbits(_filter_bits(hashed)), hot))
+    word_filter = sc.broadcast(_filter(hashed, _WORD_BITS))
+    shared = sc.broadcast((_filter(frequent_pairs(documents, word_filter, least, shards), _PAIR_BITS), hot))
 
     def spread(batches):
-        bits, hot = np.unpackbits(shared.value[0]).view(bool), shared.value[1]
+        pair_filter, hot = shared.value
         for words, langs, own in _chunks(batches):
-            runs, n = suffixes(words, bits[(words.hashes >> np.uint64(64 - _FILTER)).astype(np.int64)])
+            at, hashes = pairs(words, _passes(word_filter.value, words.hashes))
+            runs, n = suffixes(words, at[_passes(pair_filter, hashes)])
             if not len(runs):
                 continue
             hashes = np.where(runs >= 0, words.hashes[runs], np.uint64(0))
