@@ -54,10 +54,16 @@ def course_key_cast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _keyed(spark: SparkSession, root: str, active: DataFrame | None = None) -> DataFrame:
-    """Keyed courses of active pages, accepted ones fingerprinted; checkpointed once
+    """Keyed courses of active pages (see `keyed_courses`)."""
+    return keyed_courses(_active_pages(spark, root, active))
+
+
+def keyed_courses(pages: DataFrame) -> DataFrame:
+    """Courses of some pages with typed keys, accepted ones fingerprinted; checkpointed once
     because history, current state and load counts all read them."""
+    spark = pages.sparkSession
     session.checkpoint_root(spark)
-    keyed = courses.key_cast(courses.flatten(_active_pages(spark, root, active)))
+    keyed = courses.key_cast(courses.flatten(pages))
     keyed = keyed.repartition(session.python_partitions(spark), "page_id", "group_pos", "course_pos")
     fp = F.when(F.col("reject_reason").isNull(), udfs.fingerprint_json(F.col("course_data")))
     return keyed.withColumn("fp", fp).checkpoint(eager=True)
@@ -162,13 +168,13 @@ def course_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return load_summary(spark, root)
 
 
-def stored_layers(spark: SparkSession, root: str, out: str) -> Layers:
+def stored_layers(spark: SparkSession, root: str, out: str, **shared) -> Layers:
     """The stored course tables under `out`, curated by the policies of `root`."""
     policies = _course_policies(spark, root)
     return Layers(spark, out, courses.COURSE_KEY, ["dl_insert_date", "page_id", "group_pos", "course_pos"], "course_data",
                   "academic_career string, term_code int, course_id int, session_code string, "
                   "dl_insert_date timestamp_ntz, page_id bigint, group_pos int, course_pos int",
-                  lambda current: curate_courses(current, policies))
+                  lambda current: curate_courses(current, policies), **shared)
 
 
 def layer_rows(accepted: DataFrame) -> DataFrame:
@@ -204,7 +210,8 @@ def load_course_run(spark: SparkSession, root: str, run: int, out: str) -> tuple
     layers = stored_layers(spark, root, out)
     if layers.next_load() == 0:
         layers.load(rows.filter(F.col("run_id") < run), 0)
-    return layers, layers.load(rows.filter(F.col("run_id") == run), run)
+    # Runs follow each other, whenever their pages were fetched.
+    return layers, layers.load(rows.filter(F.col("run_id") == run), run, skip_late=False)
 
 
 def course_history_append(spark: SparkSession, root: str, run: int = DEFAULT_RUN) -> DataFrame:

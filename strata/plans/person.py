@@ -395,12 +395,12 @@ def person_curated_replace(spark: SparkSession, root: str, run: int = DEFAULT_RU
 
 # ---------------------------------------------------------------- full jobs
 
-def stored_layers(spark: SparkSession, root: str, out: str) -> Layers:
+def stored_layers(spark: SparkSession, root: str, out: str, **shared) -> Layers:
     """The stored person tables under `out`, curated by the policies of `root`."""
     policies = _person_policies(spark, root)
     return Layers(spark, out, ["bu_uid"], HISTORY_ORDER, "person_data",
                   "bu_uid string, dl_insert_date timestamp_ntz, request_id bigint, line_no int",
-                  lambda current: curate_persons(current, policies))
+                  lambda current: curate_persons(current, policies), **shared)
 
 
 def layer_rows(records: DataFrame) -> DataFrame:

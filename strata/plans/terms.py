@@ -117,18 +117,22 @@ def _active_schema(spark: SparkSession, root: str):
     return periods.active_selection(_snapshot_loaded(spark, root)).drop("response_id").schema
 
 
-def active_terms_scope_replace(spark: SparkSession, root: str) -> DataFrame:
-    """Active-terms table after every usable snapshot in order: a career's slice is
-    replaced by its latest snapshot that anchors it; other careers keep theirs."""
-    feed = _feed(spark, root)
+def latest_active(feed: DataFrame) -> DataFrame:
+    """Active terms of every career that some response anchors, from the latest one that does."""
+    session.checkpoint_root(feed.sparkSession)
     usable = periods.usable_responses(feed).select("response_id", "fetched_at")
     rows = periods.feed_rows(feed.join(usable.select("response_id"), "response_id", "left_semi"))
-    session.checkpoint_root(spark)
     loaded = periods.loaded(periods.shred(rows)).checkpoint(eager=True)
     selection = periods.active_selection(loaded)
     anchored = selection.select("response_id", "acad_career").distinct().join(usable, "response_id")
     last = anchored.groupBy("acad_career").agg(
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
-    final = selection.join(last, ["acad_career", "response_id"], "left_semi").drop("response_id")
+    return selection.join(last, ["acad_career", "response_id"], "left_semi").drop("response_id")
+
+
+def active_terms_scope_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Active-terms table after every usable snapshot in order: a career's slice is
+    replaced by its latest snapshot that anchors it; other careers keep theirs."""
     path = session.new_run_dir(spark, "active_terms")
-    return spark.read.parquet(sinks.write_table(final, path)).select("service", *periods.TERM_COLUMNS)
+    sinks.write_table(latest_active(_feed(spark, root)), path)
+    return spark.read.parquet(path).select("service", *periods.TERM_COLUMNS)
