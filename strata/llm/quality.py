@@ -102,16 +102,20 @@ def _fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"odds": [(table @ (out[1] - out[0])).astype(np.float32).tobytes()], "bias": [float(bias[1] - bias[0])]})
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[bytes, float]:
-    """Learn a model from rows (doc_id, text, label 0 or 1); rows without a label don't count.
+def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[bytes, float]:
+    """Learn a model from documents (doc_id, text) and their labels (doc_id, label 0 or 1); other labels don't count.
 
-    Without labelled rows the model scores every text near one half.
+    The sample is drawn among the labels of given documents, so that only its
+    texts are read and moved. Without labelled texts the model scores every
+    text near one half.
     """
-    spark = labelled.sparkSession
-    chosen = labelled.filter("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"), "text")
-    ids = chosen.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).withColumnRenamed("doc_id", "_id")
-    chosen = chosen.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("label", "text")
-    counted = chosen.repartition(session.python_partitions(spark)).mapInArrow(
+    spark = documents.sparkSession
+    known = labels.filter("label in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("label").cast("int").alias("label"))
+    known = known.join(documents.select("doc_id"), F.col("doc_id") == F.col("_id"), "left_semi")
+    # At most `sample` rows: small whatever the tables hold.
+    chosen = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(sample))
+    rows = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).select("label", "text")
+    counted = rows.repartition(session.python_partitions(spark)).mapInArrow(
         _counts, "label int, ids array<int>, shares array<float>")
     model = counted.coalesce(1).mapInPandas(_fit, "odds binary, bias double").first()
     return bytes(model["odds"]), model["bias"]
@@ -146,8 +150,7 @@ def held_out(doc_id="doc_id"):
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> tuple[bytes, float]:
     """The model that `labels.quality` teaches, without the labels held out."""
-    known = labels.filter(~held_out()).select(F.col("doc_id").alias("_id"), F.col("quality").alias("label"))
-    return train(documents.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")))
+    return train(documents, labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

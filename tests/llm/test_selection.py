@@ -92,7 +92,7 @@ def test_quality_on_texts_not_seen_in_training(spark):
     text = lambda good: " ".join(w if good else w.upper() + "!!" for w in rng.choices(words, k=rng.randint(3, 90)))
     rows = [(i, text(i % 3 > 0), int(i % 3 > 0)) for i in range(600)]
     labelled = spark.createDataFrame(rows[:400], "doc_id bigint, text string, label int")
-    model = quality.train(labelled)
+    model = quality.train(labelled, labelled.select("doc_id", "label"))
     others = spark.createDataFrame([*rows[400:], (900, None, None), (901, "", None), (902, "word " * 50_000, 1)], "doc_id bigint, text string, score int")
     found = quality.score(others, model, "likely").collect()
     assert len(found) == 203 and all(0 <= r.likely <= 1 for r in found)
@@ -103,4 +103,4 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, source string, lang string")
     assert mixing.mix(none).count() == 0 and sharding.sharded_documents(none).count() == 0
     assert decontamination.clean_documents(none, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
-    assert quality.score(none, quality.train(spark.createDataFrame([], "doc_id bigint, text string, label int"))).count() == 0
+    assert quality.score(none, quality.train(none, spark.createDataFrame([], "doc_id bigint, label int"))).count() == 0
