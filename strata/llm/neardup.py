@@ -293,6 +293,9 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     led = texts.groupBy("draw").agg(F.count("*").alias("n"), F.max_by("doc_id", F.struct("copies", -F.col("doc_id"))).alias("most"), F.min("doc_id").alias("oldest"))
     led = led.filter("n > 1").select(F.col("draw").alias("_draw"), "most", "oldest")
     shared = staged(texts.join(led, F.col("draw") == F.col("_draw")).select("draw", "doc_id", "most", "oldest"), "shared")
+    # Most texts share no draw: the others are picked once, so that no later step reads or moves the rest.
+    sharing = shared.select(F.col("doc_id").alias("_id")).distinct()
+    documents = staged(documents.select("doc_id", "text").join(sharing, F.col("doc_id") == F.col("_id"), "left_semi"), "candidates")
     pairs = shared.select(F.explode(F.array_distinct(F.array("most", "oldest"))).alias("leader"), "doc_id").filter("doc_id != leader").distinct()
     links = staged(links_among(documents, pairs, least), "links")
     found = classes(links)
