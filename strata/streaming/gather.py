@@ -3,8 +3,9 @@
 Lookups stream in; the population's role flags are a static table joined to
 the stream. A lookup is final at its first attempt answered with 200 or at
 its last allowed attempt. State per (run_id, buid) holds the entries of
-final lookups so far and is removed when the person is emitted, which
-happens once the lookups of its roles (student, faculty) are final.
+final lookups so far. Once the lookups of a person's roles (student, faculty)
+are final the person is emitted, and of its state only a mark stays, so that
+copies, further attempts and other roles landing later emit nobody twice.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from strata.sources.tables import read_table
 from strata.streaming.changes import _run_to_completion, table_stream
 
 MAX_ATTEMPTS = 5
+_EMITTED = ""
 
 GATHERED = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("buid", T.StringType()),
@@ -50,6 +52,8 @@ def _entries(role: Column, body: Column, buid: Column) -> Column:
 
 
 def _gather_fn(key, batches, state):
+    if state.exists and state.get[0] == _EMITTED:
+        return
     rows = [row for pdf in batches for row in pdf.itertuples(index=False)]
     rows.sort(key=lambda r: r.attempt)
     if state.exists:
@@ -68,7 +72,7 @@ def _gather_fn(key, batches, state):
         elif row.attempt >= MAX_ATTEMPTS:
             st[row.role] = []
     if expects and all(st[r] is not None for r in expects):
-        state.remove()
+        state.update((_EMITTED,))
         yield pd.DataFrame([{
             "run_id": key[0], "buid": key[1],
             "student_terms": sorted(st["student"] or []), "faculty_terms": sorted(st["faculty"] or []),

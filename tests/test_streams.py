@@ -46,6 +46,30 @@ def test_lookup_gather_stream(spark, data_dir):
         assert value == batch[key]
 
 
+def test_nobody_is_gathered_twice(spark, data_dir, tmp_path):
+    """Copies, further attempts and a role the person lacks land after everyone was emitted."""
+    from strata.operators.population import roles as source_roles
+    from strata.sources.tables import read_table
+
+    src, folder, out = sf_root(data_dir, "odd"), tmp_path / "term_lookups.parquet", str(tmp_path / "out")
+    folder.mkdir()
+    lookups = pd.read_parquet(f"{src}/term_lookups.parquet")
+    lookups.to_parquet(folder / "part-0.parquet")
+    roles = source_roles(read_table(spark, src, "id_responses"), read_table(spark, src, "id_sources"))
+    seen = []
+    last = lookups.assign(attempt=lookups.attempt * 0 + 5)
+    other = last.assign(role=last.role.map({"student": "faculty", "faculty": "student"}), http_status=last.http_status * 0 + 500, body=None)
+    for late in (None, lookups, last, other.astype({"body": "string"})):
+        if late is not None:
+            late.to_parquet(folder / f"part-{len(seen)}.parquet")
+        stream = gather.gather_stream(changes.table_stream(spark, str(tmp_path), "term_lookups"), roles)
+        changes._run_to_completion(stream, f"{out}/gathered", f"{out}/_checkpoint")
+        found = spark.read.schema(gather.GATHERED).parquet(f"{out}/gathered").select("run_id", "buid").collect()
+        assert len(found) == len(set(found))
+        seen.append(set(found))
+    assert seen[0] and seen[0] == seen[1]
+
+
 def _land_in_parts(src_root, dst, parts):
     """Copy the odd tables, with person_lines cut into `parts` files in arrival order."""
     import os
