@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table
 
-#: Layouts by their field paths. `turns` names a list with its role and text fields; `fields` gives single
-#: fields and the role that each speaks in.
+#: Names that speakers have in layouts with names of their own.
+SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+#: Layouts by their field paths. `turns` names a list with its role and text fields, and `roles` what its role
+#: names stand for, if they aren't kept; `fields` gives single fields and the role that each speaks in.
 LAYOUTS = (
     {"paths": ("messages", "messages[].role", "messages[].content"), "turns": ("messages", "role", "content")},
-    {"paths": ("conversations", "conversations[].from", "conversations[].value"), "turns": ("conversations", "from", "value")},
+    {"paths": ("conversations", "conversations[].from", "conversations[].value"), "turns": ("conversations", "from", "value"), "roles": SPEAKERS},
     {"paths": ("prompt", "response"), "fields": (("prompt", "user"), ("response", "assistant"))},
     {"paths": ("prompt", "completion"), "fields": (("prompt", "user"), ("completion", "assistant"))},
     {"paths": ("question", "answer"), "fields": (("question", "user"), ("answer", "assistant"))},
@@ -26,8 +28,6 @@ LAYOUTS = (
     {"paths": ("instruction", "output"), "fields": (("instruction", "user"), ("output", "assistant"))},
     {"paths": ("instruction", "input", "output"), "fields": (("instruction", "user"), ("input", "user"), ("output", "assistant"))},
 )
-#: Names that layouts give to the canonical roles.
-ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 TURN = "struct<role:string,text:string>"
 
 
@@ -54,7 +54,7 @@ def canonical_turns(record: Column) -> Column:
     for layout in LAYOUTS:
         mark = F.xxhash64(F.array(*[F.lit(p) for p in sorted(layout["paths"])]))
         if "turns" in layout:
-            mapped = _listed(record, *layout["turns"])
+            mapped = _listed(record, *layout["turns"], layout.get("roles", {}))
         else:
             names = [name for name, _ in layout["fields"]]
             row = F.from_json(record, ", ".join(f"`{n}` string" for n in names))
@@ -63,18 +63,18 @@ def canonical_turns(record: Column) -> Column:
     return turns
 
 
-def _listed(record, many: str, role: str, text: str) -> Column:
+def _listed(record, many: str, role: str, text: str, roles: dict[str, str]) -> Column:
     rows = F.from_json(record, f"`{many}` array<struct<`{role}`:string,`{text}`:string>>")[many]
-    return F.transform(rows, lambda x: _turn(_canonical_role(x[role]), x[text]))
+    return F.transform(rows, lambda x: _turn(_canonical_role(x[role], roles), x[text]))
 
 
 def _turn(role, text) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def _canonical_role(role) -> Column:
+def _canonical_role(role, roles: dict[str, str]) -> Column:
     out = role
-    for name, canonical in ROLES.items():
+    for name, canonical in roles.items():
         out = F.when(role == name, F.lit(canonical)).otherwise(out)
     return out
 

@@ -1,5 +1,6 @@
 """Token files, chats, pages and neighbours on made-up rows."""
 
+import hashlib
 import json
 import os
 
@@ -84,3 +85,13 @@ def test_neighbours_against_all_products(spark):
         assert np.isclose(r.score, scores[r.query_id, r.vec_id])
         hits += r.vec_id in np.argsort(-scores[r.query_id])[:10]
     assert len(found) == 1500 and hits >= 0.9 * 1500
+
+
+def test_roles_of_a_table_come_back_as_they_were(spark):
+    """Made-up turns whose roles another layout would rename."""
+    turns = [("human", "hi"), ("bot", "<b>"), ("assistant", "ok"), ("gpt", "")]
+    table = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id bigint, turn int, role string, text string")
+    found = formatting.chat_digests(table).first()
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    assert (found.n_turns, found.turns_sha256) == (4, hashlib.sha256(whole.encode()).hexdigest())
+    assert (found.loss_chars, found.loss_sha256) == (2, hashlib.sha256(b"ok").hexdigest())
