@@ -4,7 +4,8 @@ A node of the tree splits at a weighted median along the metadata dimension
 in which its rows are widest, until each leaf holds the bytes of one shard.
 Medians come from histograms of fixed size that the cluster sums up, so the
 tree costs the same few small jobs at any number of rows. Equal texts stay in
-one shard, unless they alone outweigh an eighth of one.
+one shard, unless they don't fit in one: texts that fill much of a shard are
+placed first, and the tree deals the others to the room that is left.
 """
 
 from __future__ import annotations
@@ -42,20 +43,34 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     total, ends = sums[0] or 0, [x or 0.0 for x in sums[1:]]
     texts = rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
     # At most shards x _HEAVY texts can weigh so much.
-    heavy = [r[0] for r in texts.filter(F.col("bytes") > total / shards / _HEAVY).select("text_hash").collect()]
-    piece = F.when(F.col("text_hash").isin(heavy), F.pmod(F.xxhash64("doc_id"), F.lit(1024))).otherwise(F.lit(0))
+    heavy = texts.filter(F.col("bytes") > total / shards / _HEAVY).collect()
+    large = {r["text_hash"]: r["bytes"] for r in heavy if r["bytes"] <= total / shards}
+    room, first = _placed_first(large, [total / shards] * shards)
+    piece = F.when(F.col("text_hash").isin([r["text_hash"] for r in heavy if r["text_hash"] not in large]),
+                   F.pmod(F.xxhash64("doc_id"), F.lit(1024))).otherwise(F.lit(0))
     rows = rows.withColumn("piece", piece)
-    units = rows.groupBy("text_hash", "piece").agg(F.sum("size").alias("bytes"), F.min(F.struct(*dims)).alias("at"))
+    units = rows.filter(~F.col("text_hash").isin(list(large))).groupBy("text_hash", "piece").agg(F.sum("size").alias("bytes"), F.min(F.struct(*dims)).alias("at"))
     units = staged(units.select("text_hash", "piece", "bytes", *[
         _key(F.col("at")[d], ends[2 * i], ends[2 * i + 1]).alias(f"k{i}") for i, d in enumerate(dims)]), "shard-units")
     placed = units.select(F.col("text_hash").alias("_hash"), F.col("piece").alias("_piece"),
-                          _tree(units, len(dims), shards).alias("shard"))
+                          _tree(units, len(dims), room).alias("shard"))
+    placed = placed.unionByName(documents.sparkSession.createDataFrame(first, "_hash bigint, _piece bigint, shard int"))
     joined = rows.join(placed, (F.col("text_hash") == F.col("_hash")) & (F.col("piece") == F.col("_piece")))
     joined = joined.select("doc_id", "size", "text_hash", "shard")
     return numbered(joined, ["shard"], [], "doc_id", "slot").select(
         "doc_id", "size", "text_hash", "shard", F.col("slot").cast("long").alias("slot"))
 
 
+def _placed_first(bytes_of: dict[int, int], room: list[float]) -> tuple[list[float], list[tuple[int, int, int]]]:
+    """Put texts, the largest first, where most room is: the room left in each shard, and rows (text_hash, 0, shard)."""
+    room, rows = list(room), []
+    for text, size in sorted(bytes_of.items(), key=lambda x: (-x[1], x[0])):
+        shard = room.index(max(room))
+        room[shard] -= size
+        rows.append((text, 0, shard))
+    return [max(r, 0.0) for r in room], rows
+
+
 def text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
@@ -71,16 +86,17 @@ def _key(value: Column, low: float, high: float) -> Column:
     return (part * (1 << _BITS) + F.pmod(F.xxhash64("text_hash", "piece"), F.lit(1 << _BITS))).cast("long")
 
 
-def _tree(units: DataFrame, dims: int, shards: int) -> Column:
-    """The shard of a unit, as an expression over its positions."""
+def _tree(units: DataFrame, dims: int, room: list[float]) -> Column:
+    """The shard of a unit, as an expression over its positions; shards get bytes in proportion to their room."""
     splits: dict[int, tuple[int, int]] = {}  # by node: dimension and first key of the right half
-    leaves = {1: shards}  # by node, how many shards it holds; the children of node n are 2n and 2n + 1
-    while open_nodes := {n: k for n, k in leaves.items() if k > 1 and n not in splits}:
-        splits |= _medians(units, _reached(splits, {}), open_nodes, dims)
-        for n, k in open_nodes.items():
-            leaves |= {2 * n: k // 2, 2 * n + 1: k - k // 2}
-    final = sorted((n for n in leaves if n not in splits), key=lambda n: bin(n)[3:])
-    return _reached(splits, {n: i for i, n in enumerate(final)})
+    leaves = {1: (0, len(room))}  # by node, its first shard and the end; the children of node n are 2n and 2n + 1
+    while open_nodes := {n: ends for n, ends in leaves.items() if ends[1] - ends[0] > 1 and n not in splits}:
+        halves = {n: (low, (low + high) // 2, high) for n, (low, high) in open_nodes.items()}
+        share = {n: sum(room[low:mid]) / (sum(room[low:high]) or 1.0) for n, (low, mid, high) in halves.items()}
+        splits |= _medians(units, _reached(splits, {}), share, dims)
+        for n, (low, mid, high) in halves.items():
+            leaves |= {2 * n: (low, mid), 2 * n + 1: (mid, high)}
+    return _reached(splits, {n: low for n, (low, _) in leaves.items() if n not in splits})
 
 
 def _reached(splits: dict[int, tuple[int, int]], names: dict[int, int], node: int = 1) -> Column:
@@ -91,12 +107,12 @@ def _reached(splits: dict[int, tuple[int, int]], names: dict[int, int], node: in
     return F.when(F.col(f"k{dim}") < at, _reached(splits, names, 2 * node)).otherwise(_reached(splits, names, 2 * node + 1))
 
 
-def _medians(units: DataFrame, node: Column, open_nodes: dict[int, int], dims: int) -> dict[int, tuple[int, int]]:
-    """For each open node the widest dimension and the key at which its bytes part in proportion to its leaves."""
-    units = units.withColumn("node", node).filter(F.col("node").isin(list(open_nodes)))
+def _medians(units: DataFrame, node: Column, share: dict[int, float], dims: int) -> dict[int, tuple[int, int]]:
+    """For each open node the widest dimension and the key below which it has its left half's share of bytes."""
+    units = units.withColumn("node", node).filter(F.col("node").isin(list(share)))
     ends = units.groupBy("node").agg(F.sum("bytes"), *[F.max(f"k{i}") - F.min(f"k{i}") for i in range(dims)]).collect()
     wide = {r[0]: max(range(dims), key=lambda i: (r[2 + i] >> _BITS, -i)) for r in ends}
-    left = {r[0]: r[1] * (open_nodes[r[0]] // 2) / open_nodes[r[0]] for r in ends}
+    left = {r[0]: r[1] * share[r[0]] for r in ends}
     low, width, before = dict.fromkeys(wide, 0), 1 << 2 * _BITS, dict.fromkeys(wide, 0)
     while width > 1 and wide:
         step = max(1, width // _BINS)
@@ -117,7 +133,7 @@ def _medians(units: DataFrame, node: Column, open_nodes: dict[int, int], dims: i
     last = units.withColumn("at", reduce(lambda out, n: F.when(F.col("node") == n, F.col(f"k{wide[n]}") == low[n]).otherwise(out), wide, F.lit(False)))
     weight = dict(last.filter("at").groupBy("node").agg(F.sum("bytes")).collect()) if wide else {}
     over = {n: before[n] + weight.get(n, 0) - left[n] < left[n] - before[n] for n in wide}
-    return {n: (wide.get(n, 0), low.get(n, 0) + over.get(n, 0)) for n in open_nodes}
+    return {n: (wide.get(n, 0), low.get(n, 0) + over.get(n, 0)) for n in share}
 
 
 def with_shards(rows: DataFrame, placed: DataFrame) -> DataFrame:

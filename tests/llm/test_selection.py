@@ -104,3 +104,17 @@ def test_empty_tables(spark):
     assert mixing.mix(none).count() == 0 and sharding.sharded_documents(none).count() == 0
     assert decontamination.clean_documents(none, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
     assert quality.score(none, quality.train(none, spark.createDataFrame([], "doc_id bigint, label int"))).count() == 0
+
+
+def test_equal_texts_share_a_shard_if_they_fit(spark):
+    rows = [(i, f"{i} " + "x" * 190, "s", "en") for i in range(2000)]
+    rows += [(5000 + i, "large " * 1500, "s", "en") for i in range(8)] + [(6000 + i, "y" * 60_000, "s", "de") for i in range(3)]
+    found = sharding.sharded_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string"), 6).collect()
+    shards, sizes = {}, dict.fromkeys(range(6), 0)
+    for r in found:
+        shards.setdefault(r.text, set()).add(r.shard)
+        sizes[r.shard] += len(r.text) + 8
+    # 72 kB of one text fit in a shard of 110 kB, 180 kB of another don't.
+    assert len(found) == len(rows) and {t[0]: len(s) for t, s in shards.items() if len(t) > 1000} == {"l": 1, "y": len(shards["y" * 60_000])}
+    assert len(shards["y" * 60_000]) > 1
+    assert max(sizes.values()) < 1.6 * min(sizes.values())
