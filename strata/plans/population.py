@@ -144,6 +144,16 @@ def weight_capped_batches(spark: SparkSession, root: str, cap: int = TERMS_THRES
     return out.select("run_id", "buid", "batch_no", "weight")
 
 
+def request_batches(routed: DataFrame, threshold: int = TERMS_THRESHOLD, size: int = IDS_BATCH_SIZE) -> DataFrame:
+    """(run_id, route, batch_no, buid): the batch that asks for each routed person."""
+    terms = routed.filter(F.col("route") == "terms").select("run_id", "buid", "weight")
+    ids = routed.filter(F.col("route") == "ids_only").select("run_id", "buid")
+    packed = batching.pack_batches(terms, "run_id", ["buid"], "weight", "threshold", threshold)
+    cut = batching.fixed_batches(ids, ["run_id"], ["buid"], size)
+    return packed.select("run_id", F.lit("terms").alias("route"), "batch_no", "buid").unionByName(
+        cut.select("run_id", F.lit("ids_only").alias("route"), "batch_no", "buid"))
+
+
 def person_request_payloads(spark: SparkSession, root: str, threshold: int = TERMS_THRESHOLD,
                             size: int = IDS_BATCH_SIZE) -> DataFrame:
     """Request document of every person feed batch of every run the source gate lets through."""
@@ -151,15 +161,15 @@ def person_request_payloads(spark: SparkSession, root: str, threshold: int = TER
     session.checkpoint_root(spark)
     # Routing feeds both batch kinds; materialise it once (one narrow row per person and run).
     routed = person_routing(spark, root).join(cancelled, "run_id", "left_anti").checkpoint(eager=True)
-    terms_b = batching.pack_batches(
-        routed.filter(F.col("route") == "terms").select("run_id", "buid", "weight"),
-        "run_id", ["buid"], "weight", "threshold", threshold).select("run_id", "buid", "batch_no")
-    ids_b = batching.fixed_batches(
-        routed.filter(F.col("route") == "ids_only").select("run_id", "buid"), ["run_id"], ["buid"], size
-    ).select("run_id", "buid", "batch_no")
+    return request_documents(request_batches(routed, threshold, size), normalized_lookup_terms(spark, root))
+
 
+def request_documents(batches: DataFrame, terms: DataFrame) -> DataFrame:
+    """Request document of each batch (see `request_batches`), with the term entries of its persons."""
+    terms_b = batches.filter(F.col("route") == "terms").select("run_id", "buid", "batch_no")
+    ids_b = batches.filter(F.col("route") == "ids_only").select("run_id", "buid", "batch_no")
     objects = F.array(*[F.lit(o) for o in FEED_OBJECTS])
-    entries = normalized_lookup_terms(spark, root).join(terms_b, ["run_id", "buid"])
+    entries = terms.join(terms_b, ["run_id", "buid"])
     per_terms = entries.groupBy("run_id", "batch_no").agg(
         F.sort_array(F.collect_list(F.when(F.col("role") == "student", F.struct(
             "buid", "position", F.struct(F.col("buid_value").alias("buid"), "acad_career", "strm").alias("e")))))
