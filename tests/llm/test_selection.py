@@ -37,6 +37,28 @@ def test_short_questions_are_found_as_written(spark):
     assert {r.doc_id: (r["items"], r.windows) for r in decontamination.leaks(documents, benchmark).collect()} == {1: ([1], 1), 3: ([2], 1)}
 
 
+def test_short_questions_are_found_with_other_numbers(spark):
+    benchmark = spark.createDataFrame([(1, "What is 12 plus 30 minus 12?"), (2, "Add 3 and 4")], "item_id bigint, text string")
+    rows = [(1, "Quiz: what is 13 plus 31 minus 13?"), (2, "What is 13 plus 31 minus 8?"), (3, "add 5 and 6"), (4, "now add 3 and 4")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r["items"] for r in decontamination.leaks(documents, benchmark).collect()} == {1: [1], 4: [2]}
+
+
+def test_documents_without_id_are_judged_by_their_texts(spark):
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string")
+    texts = [QUESTION.replace("12", "30"), "a clean text", None]
+    documents = spark.createDataFrame([(None, t) for t in texts] + [(5, t) for t in texts], "doc_id bigint, text string")
+    assert [r["items"] for r in decontamination.leaks(documents, benchmark).collect()] == [[1], [1]]
+    assert sorted(str(r.text) for r in decontamination.clean_documents(documents, benchmark).collect()) == ["None"] * 2 + ["a clean text"] * 2
+
+
+def test_text_with_a_question_ten_thousand_times(spark):
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string")
+    documents = spark.createDataFrame([(1, (QUESTION.replace("12", "30") + ". ") * 10_000)], "doc_id bigint, text string")
+    found = decontamination.leaks(documents, benchmark).collect()
+    assert [(r.doc_id, r["items"]) for r in found] == [(1, [1])] and found[0].windows >= 10_000
+
+
 def targets(sizes, share=1.5, most=2.0, weights=(5, 2, 1)):
     """Share by weight, fix what is above, and share the rest again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
