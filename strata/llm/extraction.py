@@ -33,7 +33,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "ruby", "rt", "rp"}
 #: Open elements that a new one of these closes, up to the nearest one that holds them.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_WIDTH = 512
+_WIDTH = 1 << 16
+#: A word of a class or id, also one that begins with a capital inside a name.
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Page(HTMLParser):
@@ -119,7 +121,7 @@ class Page(HTMLParser):
         for i, tag in enumerate(self.tags):
             own = [_number(f"tag {tag}"), _number(f"own {min(4, self.words[i].bit_length())}"),
                    _number(f"links {4 * linked[i] // max(1, words[i])} {words[i] > 0}")]
-            own += [_number(f"name {w}") for w in set(re.findall("[a-z]+", self.names[i].lower()))]
+            own += [_number(f"name {w}") for w in {w.lower() for w in _NAME_WORD.findall(self.names[i])}]
             out.append(own)
         return out
 
@@ -157,7 +159,7 @@ def marginals(parent: list[int], odds: list[float], pair: tuple[float, ...]) ->
     return [x / (1 + x) for x in full], pairs
 
 
-def train(pages: list[str], rounds: int = 30) -> tuple[np.ndarray, tuple[float, ...]]:
+def train(pages: list[str], rounds: int = 60) -> tuple[np.ndarray, tuple[float, ...]]:
     """Weights of the features and of the labels of parent and child, from pages with labelled elements."""
     weights, pair = np.zeros(_WIDTH), np.zeros(4)
     seen, pair_seen = np.full(_WIDTH, 1e-6), np.full(4, 1e-6)  # squared steps so far: rare features take steps as long as frequent ones

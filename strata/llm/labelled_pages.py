@@ -8,6 +8,7 @@ up to one marked `other`.
 from __future__ import annotations
 
 import random
+import re
 
 _WORDS = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor incididunt ut labore et dolore magna aliqua".split()
 
@@ -29,14 +30,16 @@ AFTER = (
 )
 #: Elements that hold an article.
 HOLDERS = ("article", "article", "article", "main", "article class='post'", "div class='content'", "div id='content' class='main'", "div class='article-body body'",
-           "section class='entry post'", "div class='story text'", "div role='main'", "div class='x7'", "td", "div")
+           "section class='entry post'", "div class='story text'", "div role='main'", "div class='x7'", "td", "div", "div", "main", "main")
 #: What an article consists of, and what stands between its paragraphs without belonging to it.
 INSIDE = ("<p>TEXT</p>", "<p>TEXT TEXT TEXT</p>", "<p>TEXT TEXT</p>", "<p>WORDS</p>", "<h2>WORDS</h2>", "<h3>WORDS</h3>", "<ul><li>TEXT</li><li>WORDS</li></ul>", "<ol><li>TEXT</li><li>TEXT</li></ol>",
           "<blockquote><p>TEXT</p></blockquote>", "<blockquote>TEXT</blockquote>", "<div>TEXT TEXT</div>", "<pre>WORDS</pre>", "<table><tr><td>WORDS</td><td>WORDS</td></tr></table>", "<figure><figcaption>WORDS</figcaption></figure>", "<section><h2>WORDS</h2><p>TEXT</p></section>")
 BETWEEN = ("<div class='ad'>TEXT</div>", "<aside><p>TEXT</p></aside>", "<div class='share social'>LINKS</div>", "<div class='related'><ul>ITEMS</ul></div>", "<nav>LINKS</nav>", "<div class='newsletter promo'><p>TEXT</p></div>", "<footer>WORDS</footer>")
+#: Words that say nothing about what an element holds; names are often put together with one of them.
+NEUTRAL = "site page box block wrap wrapper inner outer container section area item module region left right top bottom row col grid layout slot bar global primary main".split()
 
 
-def labelled_pages(n: int = 300, seed: int = 5) -> list[str]:
+def labelled_pages(n: int = 450, seed: int = 5) -> list[str]:
     """So many pages, the same for the same seed."""
     rng = random.Random(seed)
     words = lambda low, high: " ".join(rng.choices(_WORDS, k=rng.randint(low, high)))
@@ -49,15 +52,30 @@ def labelled_pages(n: int = 300, seed: int = 5) -> list[str]:
                 part = part.replace(mark, make(), 1)
         return part
 
+    def compound(name: re.Match) -> str:
+        """A class or id, often joined with a neutral word in one of the usual ways."""
+        words = name[2].split()
+        for i, word in enumerate(words):
+            other = rng.choice(NEUTRAL)
+            words[i] = rng.choice((word, word, f"{other}-{word}", f"{word}-{other}", f"{other}__{word}", f"{other}{word.capitalize()}", f"{word}{other.capitalize()}"))
+        return f"{name[1]}='{' '.join(words)}'"
+
     def page() -> str:
         inside = ["<h1>WORDS</h1>"] * rng.randint(0, 1) + rng.choices(INSIDE, k=rng.choice((1, 1, 2, 3, 4, 6, 9, 12)))
+        if rng.random() < 0.3:  # a short notice or note without a heading
+            inside = ["<p>WORDS</p>"] * rng.randint(1, 3)
         for _ in range(rng.choice((0, 0, 1, 2))):
             inside.insert(rng.randint(1, len(inside)), _other(rng.choice(BETWEEN)))
-        holder = rng.choice(HOLDERS)
-        body = "".join(rng.sample(AROUND, rng.randint(1, 5))) + f"<{holder} main>{''.join(inside)}</{holder.split()[0]}>" + "".join(rng.sample(AROUND + AFTER + AFTER, rng.randint(1, 5)))
+        holder, around, after = rng.choice(HOLDERS), AROUND, AROUND + AFTER + AFTER
+        if rng.random() < 0.2:  # a page without any names
+            holder = rng.choice(("div", "div", "section"))
+            around, after = ([part for part in parts if "='" not in part] for parts in (around, after))
+        body = "".join(rng.sample(around, rng.randint(1, min(5, len(around))))) + f"<{holder} main>{''.join(inside)}</{holder.split()[0]}>" + "".join(rng.sample(after, rng.randint(1, 5)))
         if rng.random() < 0.4:
             body = f"<div class='wrapper page container'>{body}</div>"
-        return f"<html><body>{filled(body)}</body></html>"
+        elif rng.random() < 0.3:
+            body = f"<div class='{rng.choice(NEUTRAL)}'>{body}</div>"
+        return f"<html><body>{filled(re.sub("(class|id)='([^']*)'", compound, body))}</body></html>"
 
     return [page() for _ in range(n)]
 
