@@ -2,7 +2,7 @@
 
 Lookups stream in; the population's role flags are a static table joined to
 the stream. A lookup is final at its first attempt answered with 200 or at
-its last allowed attempt. State per (run_id, buid) holds the entries of
+its last allowed attempt. The state holds, per run and person, the entries of
 final lookups so far. Once the lookups of a person's roles (student, faculty)
 are final the person is emitted, and of its state only a mark stays, so that
 copies, further attempts and other roles landing later emit nobody twice.
@@ -23,9 +23,11 @@ from strata.operators import population
 from strata.operators.lookups import renamed_field
 from strata.sources import envelopes as env
 from strata.sources.tables import read_table
-from strata.streaming.changes import _run_to_completion, table_stream
+from strata.streaming.changes import _run_to_completion, shared_group, table_stream
 
 MAX_ATTEMPTS = 5
+#: Groups that the persons of a run are dealt into; see `strata.streaming.changes`.
+RUN_GROUPS = 512
 _EMITTED = ""
 
 GATHERED = T.StructType([
@@ -51,17 +53,10 @@ def _entries(role: Column, body: Column, buid: Column) -> Column:
     return F.when(role == "student", student).otherwise(faculty)
 
 
-def _gather_fn(key, batches, state):
-    if state.exists and state.get[0] == _EMITTED:
-        return
-    rows = [row for pdf in batches for row in pdf.itertuples(index=False)]
+def _gather_person(rows: list, st: dict) -> bool:
+    """Add a person's lookups to its entries; True once all expected ones are final."""
     rows.sort(key=lambda r: r.attempt)
-    if state.exists:
-        st = json.loads(state.get[0])
-    else:
-        st = {"student": None, "faculty": None}
-    first = rows[0]
-    expects = [r for r, flag in (("student", first.expects_student), ("faculty", first.expects_faculty)) if flag]
+    expects = [r for r, flag in (("student", rows[0].expects_student), ("faculty", rows[0].expects_faculty)) if flag]
     for row in rows:
         # Lookups of roles the person does not need still contribute their
         # entries when final, as in the batch gather.
@@ -71,14 +66,26 @@ def _gather_fn(key, batches, state):
             st[row.role] = list(row.entries) if row.entries is not None else []
         elif row.attempt >= MAX_ATTEMPTS:
             st[row.role] = []
-    if expects and all(st[r] is not None for r in expects):
-        state.update((_EMITTED,))
-        yield pd.DataFrame([{
-            "run_id": key[0], "buid": key[1],
-            "student_terms": sorted(st["student"] or []), "faculty_terms": sorted(st["faculty"] or []),
-        }])
-    else:
-        state.update((json.dumps(st),))
+    return bool(expects) and all(st[r] is not None for r in expects)
+
+
+def _gather_fn(key, batches, state):
+    held = json.loads(state.get[0]) if state.exists else {}
+    persons: dict[str, list] = {}
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if held.get(row.buid) != _EMITTED:
+                persons.setdefault(row.buid, []).append(row)
+    done = []
+    for buid, rows in persons.items():
+        st = held.setdefault(buid, {"student": None, "faculty": None})
+        if _gather_person(rows, st):
+            held[buid] = _EMITTED
+            done.append((key[0], buid, sorted(st["student"] or []), sorted(st["faculty"] or [])))
+    if persons:
+        state.update((json.dumps(held),))
+    if done:
+        yield pd.DataFrame(done, columns=GATHERED.names)
 
 
 def gather_stream(lookups_stream: DataFrame, roles: DataFrame) -> DataFrame:
@@ -91,9 +98,9 @@ def gather_stream(lookups_stream: DataFrame, roles: DataFrame) -> DataFrame:
     rows = spread.join(flags, ["run_id", "buid"])
     rows = rows.select("run_id", "buid", "role", "attempt", "http_status", "expects_student", "expects_faculty",
                        F.when(F.col("http_status") == 200, _entries(F.col("role"), F.col("body"), F.col("buid")))
-                       .alias("entries"))
-    return rows.groupBy("run_id", "buid").applyInPandasWithState(
-        _gather_fn, GATHERED, "st string", "append", GroupStateTimeout.NoTimeout)
+                       .alias("entries"), shared_group(["buid"], RUN_GROUPS))
+    return rows.groupBy("run_id", "_group").applyInPandasWithState(
+        _gather_fn, GATHERED, "held string", "append", GroupStateTimeout.NoTimeout)
 
 
 def streaming_lookup_gather(spark: SparkSession, root: str) -> DataFrame:
