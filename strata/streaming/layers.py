@@ -2,7 +2,8 @@
 
 Each micro-batch (foreachBatch) is one load of the stored layers, numbered by
 its batch id. Restarting from the checkpoint replays at most the last
-unfinished batch, which rebuilds exactly the same outputs.
+unfinished batch, which rebuilds exactly the same outputs. A load reads its rows
+several times, so they are written to the checkpoint folder once parsed.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from strata.streaming.changes import course_stream_accepted, person_stream_recor
 def run_person_layers(spark: SparkSession, root: str, out: str, max_files: int | None = None):
     """Run the person layer stream to completion (available data) writing under `out`."""
     session.prepare(spark)
+    session.checkpoint_root(spark)
     layers = person_plan.stored_layers(spark, root, out)
     recs = person_stream_records(spark, table_stream(spark, root, "person_lines", max_files),
                                  read_table(spark, root, "feed_requests"))
     incoming = person_plan.layer_rows(recs)
-    q = (incoming.writeStream.foreachBatch(lambda df, bid: layers.load(df, bid))
+    q = (incoming.writeStream.foreachBatch(lambda df, bid: layers.load(df.checkpoint(), bid))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return layers
@@ -41,10 +43,11 @@ def person_layers_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_course_layers(spark: SparkSession, root: str, out: str, max_files: int | None = None):
     """Run the course layer stream to completion (available data) writing under `out`."""
     session.prepare(spark)
+    session.checkpoint_root(spark)
     layers = course_plan.stored_layers(spark, root, out)
     active = terms.active_term_selection(spark, root).select("strm")
     incoming = course_stream_accepted(table_stream(spark, root, "course_pages", max_files), active)
-    q = (incoming.writeStream.foreachBatch(lambda df, bid: layers.load(df, bid))
+    q = (incoming.writeStream.foreachBatch(lambda df, bid: layers.load(df.checkpoint(), bid))
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return layers
