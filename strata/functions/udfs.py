@@ -141,8 +141,7 @@ def project_for_policies(doc_col, policies):
     """
     trees = _policy_trees(policies)
 
-    @F.pandas_udf(PROJECTED_TYPE)
-    def _udf(docs: pd.Series) -> pd.Series:
+    def copies(docs: pd.Series) -> pd.Series:
         out = []
         for text in docs:
             if text is None:
@@ -156,6 +155,10 @@ def project_for_policies(doc_col, policies):
             out.append(row)
         return pd.Series(out)
 
+    @F.pandas_udf(PROJECTED_TYPE)
+    def _udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _in_slices(batches, copies)
+
     return _udf(doc_col)
 
 
