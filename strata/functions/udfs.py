@@ -302,7 +302,8 @@ def present_paths(doc_col):
     """array<string>: slash paths of object keys holding a non-null value in a document."""
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _udf(docs: pd.Series) -> pd.Series:
-        return pd.Series([[] if d is None else sorted({jd.storable(p) for p in jd.node_paths(jd.loads(d))}) for d in docs])
+    def _udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _in_slices(batches, lambda docs: pd.Series(
+            [[] if d is None else sorted({jd.storable(p) for p in jd.node_paths(jd.loads(d))}) for d in docs]))
 
     return _udf(doc_col)
