@@ -204,19 +204,20 @@ def curated_copies(doc_col, policies, entity: str):
             out.append([{"service": s, "doc": text if d is doc else jd.dumps(d)} for s, d in copies.items()])
         return pd.Series(out)
 
-    return _udf(doc_col)
-
-
     @F.pandas_udf(PROJECTED_TYPE)
     def _udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         return _in_slices(batches, kept)
 
+    return _udf(doc_col)
+
+
 def person_nonempty(doc_col):
     """True when a person document has a non-null scalar outside its personid."""
 
     @F.pandas_udf(T.BooleanType())
-    def _udf(docs: pd.Series) -> pd.Series:
-        return pd.Series([None if d is None else jd.has_scalar_besides(jd.loads(d), PERSON_KEY) for d in docs])
+    def _udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _in_slices(batches, lambda docs: pd.Series(
+            [None if d is None else jd.has_scalar_besides(jd.loads(d), PERSON_KEY) for d in docs]))
 
     return _udf(doc_col)
 
