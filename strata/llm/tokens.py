@@ -2,7 +2,7 @@
 
 Texts are tokenized, each closed by an end id, and stored in the order of
 doc_id. A file's row holds a block of documents: the most frequent pairs of
-neighbouring ids were replaced by new ids again and again, and the rules, the
+neighbouring ids were replaced by new ids until no pair was frequent, and the rules, the
 lengths that they expand to and each document's first symbol are stored
 beside the remaining symbols. No rule crosses the end of a document, so one
 document can be decoded without the others.
@@ -26,9 +26,7 @@ from strata.llm.wordhash import int_lists, text_chunks, word_hashes, word_spans
 from strata.sources.tables import read_table
 
 END = 1
-ROUNDS = 2
-#: New rules in a round at most, and how often a pair must occur to be replaced.
-RULES = 6144
+#: How often a pair must occur in a block to be replaced.
 OFTEN = 8
 #: Ids that a block holds before compression, unless a single document is longer.
 BLOCK = 1 << 21
@@ -48,41 +46,70 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict:
     Ids from `first_rule` on stand for the pair in that row of `rules`, and for
     as many ids as `expands` says.
     """
-    base = first_rule(int(ids.max(initial=0)))
+    base = int(ids.max(initial=0)) + 1
     symbols, rules, expands = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.int64)
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    for _ in range(ROUNDS):
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        # Counted first by hash, then exactly for the pairs that may be frequent.
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-        counts = np.bincount(slots, minlength=1 << 20)
-        likely = np.flatnonzero((counts[slots] >= max(OFTEN, int(np.partition(counts, -RULES)[-RULES]))) & ~last[:-1])
-        found, n = np.unique(pairs[likely], return_counts=True)
-        found, n = found[n >= OFTEN], n[n >= OFTEN]
-        found = np.sort(found[np.argsort(-n, kind="stable")[:RULES]])
+    # Symbols whose pair with the next one may be frequent: at first all, then those left over and those beside a new symbol.
+    open_at = np.ones(len(ids), bool)
+    while True:
+        at, rule, found = _frequent_pairs(symbols, last, open_at)
         if not len(found):
             break
-        rule = np.minimum(np.searchsorted(found, pairs[likely]), len(found) - 1)
-        hit = found[rule] == pairs[likely]
-        at, rule = likely[hit], rule[hit]
-        # Of pairs that overlap in a row, every other one is replaced.
-        run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        odd = (np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0
-        at, rule = at[odd], rule[odd]
         new = np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         symbols[at] = base + len(rules) + rule
         last[at] = last[at + 1]
-        symbols, last = np.delete(symbols, at + 1), np.delete(last, at + 1)
+        open_at[at], open_at[np.maximum(at, 1) - 1] = True, True
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols, last, open_at = symbols[kept], last[kept], open_at[kept]
         expands = np.concatenate([expands, _lengths(new, base, expands).sum(1)])
         rules = np.concatenate([rules, new])
     return {"first_rule": base, "rules": rules, "expands": expands.astype(np.uint32), "symbols": symbols,
             "symbol_at": np.concatenate(([0], np.flatnonzero(last) + 1))}
 
 
-def first_rule(largest_id: int) -> int:
-    """The id of the first rule: such that all symbols fit 16 bits, if they can."""
-    return max((1 << 16) - ROUNDS * RULES, largest_id + 1)
+def _frequent_pairs(symbols: np.ndarray, last: np.ndarray, open_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places to replace, the number of each one's pair, and those pairs; none once no pair occurs OFTEN times.
+
+    Where pairs overlap, the more frequent one is replaced; the most frequent
+    of all is replaced everywhere. Leaves open only the places of frequent pairs.
+    """
+    at = np.flatnonzero(open_at[:-1] & ~last[:-1])
+    pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+    # In a row of one symbol, every other pair counts.
+    same = np.flatnonzero((pairs[1:] == pairs[:-1]) & (np.diff(at) == 1)) + 1
+    run = np.flatnonzero(np.diff(same, prepend=-2) != 1)
+    free = np.ones(len(at), bool)
+    free[same[(np.arange(len(same)) - np.repeat(run, np.diff(run, append=len(same)))) % 2 == 0]] = False
+    # Counted first by hash, then exactly for the pairs that may be frequent.
+    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+    free &= (np.bincount(slots, minlength=1 << 20) >= OFTEN)[slots]
+    at, pairs, slots = at[free], pairs[free], slots[free]
+    found, n = np.unique(pairs, return_counts=True)
+    found, n = found[n >= OFTEN], n[n >= OFTEN]
+    if not len(found):
+        return at[:0], at[:0], found
+    # A pair's number is looked up by its hash; those that share one with another pair are searched.
+    number = np.zeros(1 << 20, np.int32)
+    number[((found * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)] = np.arange(len(found))
+    rule = number[slots]
+    off = np.flatnonzero(found[rule] != pairs)
+    rule[off] = np.minimum(np.searchsorted(found, pairs[off]), len(found) - 1)
+    often = found[rule] == pairs
+    at, rule = at[often], rule[often]
+    open_at[:] = False
+    open_at[at] = True
+    rank = np.empty(len(found), np.int64)
+    rank[np.argsort(n, kind="stable")] = np.arange(1, len(found) + 1)
+    ranks, beside = rank[rule], np.diff(at) == 1
+    best = np.ones(len(at), bool)
+    best[1:] &= ~beside | (ranks[1:] > ranks[:-1])
+    best[:-1] &= ~beside | (ranks[:-1] > ranks[1:])
+    at, rule = at[best], rule[best]
+    used = np.bincount(rule, minlength=len(found)) >= OFTEN
+    at, rule = at[used[rule]], rule[used[rule]]
+    return at, (np.cumsum(used) - 1)[rule], found[used]
 
 
 def _lengths(symbols: np.ndarray, base: int, expands: np.ndarray) -> np.ndarray:
@@ -92,15 +119,20 @@ def _lengths(symbols: np.ndarray, base: int, expands: np.ndarray) -> np.ndarray:
     return out
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
+def expand(symbols: np.ndarray, rules: np.ndarray, base: int, expands: np.ndarray) -> np.ndarray:
     """The ids that some symbols stand for."""
-    symbols = symbols.astype(np.uint32)
-    while len(at := np.flatnonzero(symbols >= base)):
-        used = symbols[at] - base
-        symbols = np.repeat(symbols, 1 + (symbols >= base))
+    full = np.arange(base, base + len(rules), dtype=np.uint32)
+    while len(at := np.flatnonzero(full >= base)):
+        used = full[at] - base
+        full = np.repeat(full, 1 + (full >= base))
         at += np.arange(len(at))
-        symbols[at], symbols[at + 1] = rules[used, 0], rules[used, 1]
-    return symbols
+        full[at], full[at + 1] = rules[used, 0], rules[used, 1]
+    # Each symbol's ids are a piece of the expanded rules, or itself.
+    lengths = _lengths(symbols, base, expands)
+    start, ruled = len(full) + np.arange(len(symbols)), symbols >= base
+    start[ruled] = (np.cumsum(expands, dtype=np.int64) - expands)[symbols[ruled] - base]
+    before = np.cumsum(lengths) - lengths
+    return np.concatenate([full, symbols.astype(np.uint32)])[np.arange(lengths.sum()) + np.repeat(start - before, lengths)]
 
 
 class WordIds:
@@ -221,7 +253,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, bloc
 
     ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = ordered.repartitionByRange(session.python_partitions(spark), "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(write, FORMAT).write.parquet(path)
+    ordered.mapInArrow(write, FORMAT).write.option("compression", "zstd").parquet(path)
 
 
 def _symbols(row: dict) -> np.ndarray:
@@ -231,7 +263,8 @@ def _symbols(row: dict) -> np.ndarray:
 def _ids(row: dict, first: int, end: int) -> np.ndarray:
     """The ids of a block's documents from `first` to before `end`; no other document is decoded."""
     rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
-    return expand(_symbols(row)[row["symbol_at"][first]: row["symbol_at"][end]], rules, row["first_rule"])
+    return expand(_symbols(row)[row["symbol_at"][first]: row["symbol_at"][end]], rules, row["first_rule"],
+                  np.frombuffer(row["expands"], np.uint32))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

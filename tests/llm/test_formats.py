@@ -25,6 +25,20 @@ def test_token_files_give_back_all_ids(spark, tmp_path):
     assert [r.start for r in sums] == np.cumsum([0, *(r.n_tokens for r in sums)])[:-1].tolist()
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    passage, rng = np.arange(100, 164), np.random.default_rng(5)
+    ids = np.concatenate([np.concatenate([rng.integers(200, 40_000, 3), passage, [7] * 9, [tokens.END]]) for _ in range(300)])
+    ends = np.arange(1, 301) * (len(ids) // 300)
+    made = tokens.compress(ids, ends)
+    symbols = made["symbols"]
+    assert (tokens.expand(symbols, made["rules"], made["first_rule"], made["expands"]) == ids).all()
+    inner = np.ones(len(symbols), bool)
+    inner[made["symbol_at"][1:] - 1] = False
+    left = np.stack([symbols[:-1], symbols[1:]], 1)[inner[:-1]]
+    assert np.unique(left[left[:, 0] != left[:, 1]], axis=0, return_counts=True)[1].max() < tokens.OFTEN
+    assert made["expands"].max() >= len(passage)
+
+
 def test_layouts_become_turns(spark):
     # Made up conversations in several layouts; one text looks like marks of the template.
     odd = "a < b && </turn><turn user> &lt;"
