@@ -10,6 +10,7 @@ import pytest
 
 from strata.plans import courses, nightly, person, terms
 from strata.sinks import commits, layers
+from strata.sources import feed
 
 from conftest import as_multiset, sf_root
 
@@ -112,3 +113,10 @@ def test_nights_end_where_one_replay_does(spark, three_nights, tmp_path):
     night, arrived = list(nightly.nights(spark, three_nights).items())[-1]
     assert tables.run(night, 2, arrived) == tuple(last)
     assert kept == {own.names[name]: as_multiset(own.final(name).collect()) for own in (tables.persons, tables.courses) for name in ("current", "curated")}
+
+
+def test_lines_of_all_nights_are_parsed_together(spark, three_nights, tmp_path, monkeypatch):
+    parse, parsed = feed.parse_counted, []
+    monkeypatch.setattr(feed, "parse_counted", lambda *lines: parsed.append(1) or parse(*lines))
+    assert nightly.run_nights(spark, three_nights, str(tmp_path / "out")).filter("person_versions > 0").count() == 3
+    assert len(parsed) == 1
