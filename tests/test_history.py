@@ -117,7 +117,8 @@ def test_no_sensitive_field_is_written(spark, data_dir, tmp_path):
     ckpt = spark.sparkContext.getCheckpointDir()
     assert set(paths) == {"layers", "quarantine", "load_summary"}
     for folder in folders:
-        df = spark.read.parquet(folder)
+        # Commits are JSON, all other folders are tables.
+        df = spark.read.text(folder) if folder.endswith("_commits") else spark.read.parquet(folder)
         text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
         for c in text_cols:
             for k in keys:
